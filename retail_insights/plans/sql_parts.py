@@ -82,3 +82,15 @@ SALES_CTE = (
     + date_sql("order_date")
     + " AS odate FROM order_rows)"
 )
+
+
+def exact_ratio_cents_sql(amount: str, count: str) -> str:
+    """amount / count rounded half up to cents, computed exactly in integers.
+
+    DuckDB divides decimals in floating point, which can tip a value lying
+    exactly on a half cent; this states the exact result instead.
+    """
+    micros = f"CAST(({amount}) * 1000000 AS HUGEINT)"
+    den = f"CAST(({count}) AS HUGEINT) * 1000000"
+    magnitude = f"((abs({micros}) * 200 + {den}) // (2 * {den}))"
+    return f"(CASE WHEN ({count}) <> 0 THEN CAST(sign({micros}) * {magnitude} AS DOUBLE) / 100 END)"
