@@ -185,7 +185,7 @@ FROM sales GROUP BY 1
 """
 
 
-def _monthly_amounts(sales: DataFrame) -> DataFrame:
+def monthly_amounts(sales: DataFrame) -> DataFrame:
     """Exact amount per year-month of lines with a valid date (NULL when none is readable)."""
     dated = sales.select(strict_date("order_date").alias("d"), money("price").alias("amount")).where(
         F.col("d").isNotNull()
@@ -199,7 +199,7 @@ def cumulative_sales_by_month(sales: DataFrame) -> DataFrame:
     The running total is a window over the monthly aggregate, which holds one
     row per calendar month, so its single window partition stays tiny.
     """
-    monthly = _monthly_amounts(sales).withColumn("amount", F.coalesce("amount", F.lit(0).cast("decimal(38,6)")))
+    monthly = monthly_amounts(sales).withColumn("amount", F.coalesce("amount", F.lit(0).cast("decimal(38,6)")))
     running = Window.orderBy("year_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return monthly.select(
         "year_month",
@@ -225,7 +225,7 @@ def month_over_month_growth(sales: DataFrame) -> DataFrame:
     not by the previous row, so it is a join of the monthly aggregate with
     itself shifted by one month. Both sides hold one row per month.
     """
-    monthly = _monthly_amounts(sales)
+    monthly = monthly_amounts(sales)
     shifted = monthly.select(
         F.date_format(F.add_months(F.to_date(F.concat("year_month", F.lit("-01"))), 1), "yyyy-MM").alias(
             "year_month"
