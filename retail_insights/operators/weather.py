@@ -33,22 +33,32 @@ def latest_replies(weather_replies: DataFrame) -> DataFrame:
     return latest_per_key(replies, ["lat", "lon"], "fetched_at")
 
 
+def labels_by_location(replies_by_location: DataFrame) -> DataFrame:
+    """Primary condition label per location, from one reply per location (lat, lon, weather)."""
+    return replies_by_location.select("lat", "lon", condition_label(F.col("weather")).alias("Weather"))
+
+
 def location_labels(weather_replies: DataFrame) -> DataFrame:
-    """Primary condition label per location: (lat, lon, Weather)."""
-    return latest_replies(weather_replies).select(
-        "lat", "lon", condition_label(F.col("weather")).alias("Weather")
-    )
+    """Primary condition label of the latest reply per location: (lat, lon, Weather)."""
+    return labels_by_location(latest_replies(weather_replies))
+
+
+def label_users(users: DataFrame, labels: DataFrame) -> DataFrame:
+    """Adds ``Weather`` from a (lat, lon, Weather) table with one row per location.
+
+    'Other' when the user has no readable coordinates or no label exists
+    there. ``users`` holds one row per user, so the result does too.
+    """
+    labels = labels.withColumnsRenamed({"lat": "loc_lat", "lon": "loc_lon"})
+    joined = user_location(users).join(labels, ["loc_lat", "loc_lon"], "left")
+    return joined.withColumn("Weather", F.coalesce(F.col("Weather"), F.lit(OTHER))).drop("loc_lat", "loc_lon")
 
 
 def users_with_weather_label(users: DataFrame, weather_replies: DataFrame) -> DataFrame:
     """Adds ``Weather``: the primary condition at the user's location.
 
     'Other' when the user has no readable coordinates, no reply exists there,
-    or the reply lists no condition or a blank one. ``users`` holds one row per
-    user, so the result does too; the label table has one row per location, so
-    the left join adds no rows.
+    or the reply lists no condition or a blank one. The label table has one
+    row per location, so the left join adds no rows.
     """
-    labels = location_labels(weather_replies).withColumnsRenamed({"lat": "loc_lat", "lon": "loc_lon"})
-    located = user_location(users)
-    joined = located.join(labels, ["loc_lat", "loc_lon"], "left")
-    return joined.withColumn("Weather", F.coalesce(F.col("Weather"), F.lit(OTHER))).drop("loc_lat", "loc_lon")
+    return label_users(users, location_labels(weather_replies))

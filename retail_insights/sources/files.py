@@ -14,10 +14,14 @@ from .schemas import SALES_TEXT_SCHEMA, USER_SCHEMA
 
 # CSV as the export writes it: a header line, fields quoted with '"' where
 # needed and quotes inside fields doubled. White space is data, not padding.
+# An empty unquoted field is NULL while a quoted empty field ("") is the empty
+# text: the NULL marker is set to a character that never occurs in text, so the
+# reader does not also turn "" into NULL.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
+    "nullValue": "\u0000",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
