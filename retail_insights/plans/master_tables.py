@@ -39,6 +39,7 @@ from ..sources.files import read_json_records, read_sales_csv
 from ..sources.weather_service import Fetch, fetch_weather, http_get
 from . import customer_reports, quality, sales_reports, weather_reports
 from .customer_reports import SALE_COLUMNS, USER_COLUMNS
+from .sql_parts import LATEST_WEATHER_CTE
 
 DEFAULT_DATABASE = "sales_db"
 
@@ -146,6 +147,12 @@ def land_weather_replies(weather_replies: DataFrame, database: str = DEFAULT_DAT
     return save_table(latest_replies(weather_replies), table_name(database, "weathermaster"))
 
 
+LAND_WEATHER_REPLIES_SQL = f"""
+WITH {LATEST_WEATHER_CTE}
+SELECT lat, lon, fetched_at, coord, weather, main, name, dt FROM latest_weather
+"""
+
+
 def run_land_weather_replies(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     return land_weather_replies(tables.weather_replies(spark, data_dir), database)
 
@@ -223,6 +230,10 @@ def run_quarantine_bad_sales(spark: SparkSession, data_dir: str, database: str =
     return quarantine_bad_sales(tables.order_rows(spark, data_dir), database)
 
 
+# The default template yields the flat usersales rows.
+SQL_TRANSFORM_SQL = customer_reports.FLAT_CUSTOMER_SALES_SQL
+
+
 def run_sql_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usersales template over the joined view of the raw tables."""
     users = current_users(tables.user_profiles(spark, data_dir))
