@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.text import OTHER
 from ..functions.weather import condition_label, coordinate
 from .latest import latest_per_key
-from .users import user_location
+from .users import GEO_LAT, GEO_LNG, user_location
 
 REPLY_COLUMNS = ["fetched_at", "coord", "weather", "main", "name", "dt"]
 
@@ -43,22 +43,25 @@ def location_labels(weather_replies: DataFrame) -> DataFrame:
     return labels_by_location(latest_replies(weather_replies))
 
 
-def label_users(users: DataFrame, labels: DataFrame) -> DataFrame:
+def label_users(users: DataFrame, labels: DataFrame, lat: str = GEO_LAT, lng: str = GEO_LNG) -> DataFrame:
     """Adds ``Weather`` from a (lat, lon, Weather) table with one row per location.
 
-    'Other' when the user has no readable coordinates or no label exists
-    there. ``users`` holds one row per user, so the result does too.
+    ``lat`` and ``lng`` name the users' coordinate text columns. 'Other' when
+    the user has no readable coordinates or no label exists there. ``users``
+    holds one row per user, so the result does too.
     """
     labels = labels.withColumnsRenamed({"lat": "loc_lat", "lon": "loc_lon"})
-    joined = user_location(users).join(labels, ["loc_lat", "loc_lon"], "left")
+    joined = user_location(users, lat, lng).join(labels, ["loc_lat", "loc_lon"], "left")
     return joined.withColumn("Weather", F.coalesce(F.col("Weather"), F.lit(OTHER))).drop("loc_lat", "loc_lon")
 
 
-def users_with_weather_label(users: DataFrame, weather_replies: DataFrame) -> DataFrame:
+def users_with_weather_label(
+    users: DataFrame, weather_replies: DataFrame, lat: str = GEO_LAT, lng: str = GEO_LNG
+) -> DataFrame:
     """Adds ``Weather``: the primary condition at the user's location.
 
     'Other' when the user has no readable coordinates, no reply exists there,
     or the reply lists no condition or a blank one. The label table has one
     row per location, so the left join adds no rows.
     """
-    return label_users(users, location_labels(weather_replies))
+    return label_users(users, location_labels(weather_replies), lat, lng)

@@ -50,7 +50,7 @@ FROM users u LEFT JOIN order_rows s ON u.id = {key_sql('s.customer_id')}
 
 def customer_sale_columns(user_profiles: DataFrame, sales: DataFrame) -> DataFrame:
     """The user-sales join narrowed to user id, name, username and the line's text fields."""
-    users = current_users(user_profiles)
+    users = current_users(user_profiles, "name", "username")
     sale_cols = ["order_id", "product_id", "quantity", "price", "order_date"]
     return users_left_join_sales(users, sales, ["id", "name", "username"], sale_cols)
 
@@ -108,7 +108,7 @@ FROM users u LEFT JOIN order_rows s ON u.id = {key_sql('s.customer_id')}
 
 
 def _user_totals(user_profiles: DataFrame, sales: DataFrame, amount: Column) -> DataFrame:
-    users = current_users(user_profiles).select("id", "name")
+    users = current_users(user_profiles, "name")
     totals = per_customer(sales, amount.alias("total_sales_amount"))
     return users.join(totals, users.id == totals.ckey, "left").select("id", "name", "total_sales_amount")
 
@@ -157,7 +157,7 @@ ORDER BY total_sales_amount DESC NULLS LAST, u.id ASC LIMIT 10
 def customers_without_sales(user_profiles: DataFrame, sales: DataFrame) -> DataFrame:
     """Current users with no sales line at all: id, name and email."""
     keys = sales.select(customer_key("customer_id").alias("ckey")).where(F.col("ckey").isNotNull()).distinct()
-    users = current_users(user_profiles).select("id", "name", "email")
+    users = current_users(user_profiles, "name", "email")
     return users.join(keys, users.id == keys.ckey, "left_anti")
 
 
@@ -210,7 +210,7 @@ def customer_order_stats(user_profiles: DataFrame, sales: DataFrame) -> DataFram
         F.min(date).alias("first_order_date"),
         F.max(date).alias("last_order_date"),
     )
-    users = current_users(user_profiles).select("id")
+    users = current_users(user_profiles, "id")
     joined = users.join(stats, users.id == stats.ckey, "left")
     return joined.select(
         "id",
@@ -238,7 +238,7 @@ FROM users u LEFT JOIN k ON u.id = k.ckey
 
 def _sales_by_user_field(user_profiles: DataFrame, sales: DataFrame, field: Column, name: str) -> DataFrame:
     totals = per_customer(sales, F.count(F.lit(1)).alias("lines"), F.sum(money("price")).alias("amount"))
-    users = current_users(user_profiles).select("id", field.alias(name))
+    users = current_users(user_profiles, **{name: field})
     joined = users.join(totals, users.id == totals.ckey, "inner")
     return joined.groupBy(name).agg(
         F.count(F.lit(1)).alias("customers"),

@@ -36,10 +36,14 @@ from .sql_parts import (
 )
 
 
+def _located_users(user_profiles: DataFrame) -> DataFrame:
+    """Current users with only their coordinate text, ``lat`` and ``lng``."""
+    return current_users(user_profiles, lat=F.col("address.geo.lat"), lng=F.col("address.geo.lng"))
+
+
 def _labelled_users(user_profiles: DataFrame, weather_replies: DataFrame) -> DataFrame:
-    return users_with_weather_label(current_users(user_profiles).select("id", "address"), weather_replies).select(
-        "id", "Weather"
-    )
+    users = _located_users(user_profiles)
+    return users_with_weather_label(users, weather_replies, "lat", "lng").select("id", "Weather")
 
 
 def join_weather(user_profiles: DataFrame, sales: DataFrame, weather_replies: DataFrame) -> DataFrame:
@@ -48,7 +52,7 @@ def join_weather(user_profiles: DataFrame, sales: DataFrame, weather_replies: Da
     The reply is attached to the users (one row each) before the lines are
     joined, so the row count equals the user-sales join's.
     """
-    users = user_location(current_users(user_profiles).select("id", "address"))
+    users = user_location(_located_users(user_profiles), "lat", "lng")
     replies = latest_replies(weather_replies).select(
         F.col("lat").alias("loc_lat"), F.col("lon").alias("loc_lon"), "coord", "weather", "main"
     )
@@ -156,7 +160,7 @@ FROM g
 
 def locations_without_weather(user_profiles: DataFrame, weather_replies: DataFrame) -> DataFrame:
     """Readable user locations with no weather reply at all, and how many users live there."""
-    users = user_location(current_users(user_profiles).select("id", "address")).where(
+    users = user_location(_located_users(user_profiles), "lat", "lng").where(
         F.col("loc_lat").isNotNull() & F.col("loc_lon").isNotNull()
     )
     replied = weather_replies.select(
@@ -181,9 +185,7 @@ GROUP BY lat, lon
 
 def location_key_mismatches(user_profiles: DataFrame, weather_replies: DataFrame) -> DataFrame:
     """Users whose location meets a reply as decimals but not as joined text."""
-    users = current_users(user_profiles).select(
-        "id", F.col("address.geo.lat").alias("lat"), F.col("address.geo.lng").alias("lng")
-    ).where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
+    users = _located_users(user_profiles).where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
     users = users.withColumns(
         {
             "loc_lat": coordinate(F.col("lat")),
