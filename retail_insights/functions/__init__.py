@@ -8,6 +8,7 @@ from .parsing import (
     money,
     money_total,
     num,
+    order_year_month,
     strict_date,
     trimmed,
     whole,
@@ -40,6 +41,7 @@ __all__ = [
     "no_commas",
     "normalize_timestamp",
     "num",
+    "order_year_month",
     "primary_condition",
     "replace_commas",
     "strict_date",

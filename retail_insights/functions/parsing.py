@@ -80,9 +80,13 @@ def whole(c: str | Column) -> Column:
 
 
 def strict_date(c: str | Column = "order_date") -> Column:
-    """Untrimmed text as a date when it is exactly a valid yyyy-MM-dd."""
+    """Untrimmed text as a date when it is exactly a valid yyyy-MM-dd.
+
+    The pattern admits only that layout, so a plain cast (which rejects
+    impossible days such as 2023-02-30) reads it without a date formatter.
+    """
     c = _col(c)
-    return F.when(c.rlike(ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(ISO_DATE), c.try_cast("date"))
 
 
 def year_month(date_col: Column) -> Column:
@@ -90,6 +94,16 @@ def year_month(date_col: Column) -> Column:
     return F.date_format(date_col, "yyyy-MM")
 
 
+def order_year_month(c: str | Column = "order_date") -> Column:
+    """'yyyy-MM' of date text that is exactly a valid yyyy-MM-dd, else NULL.
+
+    Valid text already starts with its year and month, so they are cut from
+    it rather than formatted from a parsed date.
+    """
+    c = _col(c)
+    return F.when(strict_date(c).isNotNull(), F.substring(c, 1, 7))
+
+
 def money_total(amount: Column) -> Column:
     """Exact sum of amounts, rounded half up to cents, as double.
 

@@ -23,9 +23,9 @@ from ..functions.parsing import (
     money,
     money_total,
     num,
+    order_year_month,
     strict_date,
     whole,
-    year_month,
 )
 from ..sources import tables
 from .sql_parts import SALES_CTE, cents_sql, date_sql, key_sql, money_sql, num_sql, whole_sql
@@ -170,7 +170,7 @@ FROM order_rows ORDER BY quarter NULLS FIRST
 
 def year_month_sales(sales: DataFrame) -> DataFrame:
     """Lines, quantity and amount per calendar year-month, keeping years apart."""
-    return sales.groupBy(year_month(strict_date("order_date")).alias("year_month")).agg(
+    return sales.groupBy(order_year_month().alias("year_month")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(num("quantity")).alias("quantity"),
         money_total(money("price")).alias("sales_amount"),
@@ -187,10 +187,10 @@ FROM sales GROUP BY 1
 
 def monthly_amounts(sales: DataFrame) -> DataFrame:
     """Exact amount per year-month of lines with a valid date (NULL when none is readable)."""
-    dated = sales.select(strict_date("order_date").alias("d"), money("price").alias("amount")).where(
-        F.col("d").isNotNull()
+    dated = sales.select(order_year_month().alias("year_month"), money("price").alias("amount")).where(
+        F.col("year_month").isNotNull()
     )
-    return dated.groupBy(year_month(F.col("d")).alias("year_month")).agg(F.sum("amount").alias("amount"))
+    return dated.groupBy("year_month").agg(F.sum("amount").alias("amount"))
 
 
 def cumulative_sales_by_month(sales: DataFrame) -> DataFrame:
@@ -260,7 +260,7 @@ def top_products_per_month(sales: DataFrame, k: int = 3) -> DataFrame:
     every window partition holds at most one row per product.
     """
     dated = sales.select(
-        year_month(strict_date("order_date")).alias("year_month"), "product_id", money("price").alias("amount")
+        order_year_month().alias("year_month"), "product_id", money("price").alias("amount")
     ).where(F.col("year_month").isNotNull() & F.col("product_id").isNotNull())
     per_product = dated.groupBy("year_month", "product_id").agg(F.sum("amount").alias("amount"))
     per_product = per_product.where(F.col("amount").isNotNull())
@@ -327,7 +327,7 @@ def customer_monthly_sales(sales: DataFrame) -> DataFrame:
     """Lines and amount per customer key and year-month (NULL year-month for unreadable dates)."""
     keyed = sales.select(
         customer_key("customer_id").alias("customer_id"),
-        year_month(strict_date("order_date")).alias("year_month"),
+        order_year_month().alias("year_month"),
         money("price").alias("amount"),
     ).where(F.col("customer_id").isNotNull())
     return keyed.groupBy("customer_id", "year_month").agg(
@@ -402,11 +402,13 @@ HAVING count(DISTINCT k) + max(CASE WHEN k IS NULL THEN 1 ELSE 0 END) >= 2
 
 def late_arriving_lines(sales: DataFrame, max_delay_days: int = 7) -> DataFrame:
     """Per order year-month: lines, lines loaded more than ``max_delay_days`` after the order date, largest delay."""
-    dated = sales.select(strict_date("order_date").alias("d"), "loaded_at").where(F.col("d").isNotNull())
+    dated = sales.select(
+        strict_date("order_date").alias("d"), order_year_month().alias("year_month"), "loaded_at"
+    ).where(F.col("d").isNotNull())
     delay = F.datediff(F.to_date("loaded_at"), F.col("d"))
     return (
         dated.withColumn("delay", delay)
-        .groupBy(year_month(F.col("d")).alias("year_month"))
+        .groupBy("year_month")
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.count(F.when(F.col("delay") > max_delay_days, True)).alias("late_lines"),

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.parsing import customer_key, money, money_total, strict_date, year_month
+from ..functions.parsing import customer_key, money, money_total, order_year_month
 from ..functions.text import location_key as location_key_expr
 from ..functions.weather import condition_label, coordinate, primary_condition
 from ..operators.joins import users_left_join_sales
@@ -110,7 +110,7 @@ GROUP BY l.Weather
 def monthly_sales_by_weather(user_profiles: DataFrame, sales: DataFrame, weather_replies: DataFrame) -> DataFrame:
     """Lines and amount per year-month and weather label, known customers only."""
     keyed = sales.withColumns(
-        {"ckey": customer_key("customer_id"), "year_month": year_month(strict_date("order_date"))}
+        {"ckey": customer_key("customer_id"), "year_month": order_year_month()}
     ).where(F.col("ckey").isNotNull())
     totals = keyed.groupBy("ckey", "year_month").agg(
         F.count(F.lit(1)).alias("lines"), F.sum(money("price")).alias("amount")
