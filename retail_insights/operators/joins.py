@@ -42,6 +42,9 @@ def users_left_join_sales(
     per id. Output columns: ``user_columns`` then ``sale_columns``.
     """
     user_side = users.select(*user_columns) if "id" in user_columns else users.select("id", *user_columns)
+    # A user id is never NULL. Saying so on the shared side keeps both branches'
+    # plans identical, so Spark computes the user side once and reuses it.
+    user_side = user_side.where(F.col("id").isNotNull())
     keyed = with_customer_key(sales).select(KEY, *sale_columns)
     matched = user_side.join(keyed.where(F.col(KEY).isNotNull()), F.col("id") == F.col(KEY), "inner")
     matched = matched.select(*user_columns, *sale_columns)
