@@ -62,3 +62,14 @@ def test_normalize_timestamp_rules_in_any_session_zone(spark, zone):
 def test_normalize_timestamp_custom_format(spark):
     df = spark.createDataFrame([("1700000000000",)], "s string")
     assert df.select(normalize_timestamp(F.col("s"), "yyyy/MM/dd")).first()[0] == "2023/11/14"
+
+
+def test_channel_and_discount_readers(spark):
+    from retail_insights.plans.channel_reports import channel_label, discount_rate
+
+    df = spark.createDataFrame(
+        [("Web", "0.05"), ("phone ", "10%"), (None, ""), ("", "x"), ("store", None)], "channel string, discount string"
+    )
+    got = [(r[0], r[1]) for r in df.select(channel_label(F.col("channel")), discount_rate(F.col("discount"))).collect()]
+    assert [g[0] for g in got] == ["web", "phone", "unknown", "unknown", "store"]
+    assert [None if g[1] is None else float(g[1]) for g in got] == [0.05, 0.1, None, None, None]
