@@ -36,6 +36,7 @@ from ..sources.catalog import (
     table_name,
 )
 from ..sources.files import read_json_records, read_sales_csv
+from ..sources.http_json import fetch_json_records
 from ..sources.weather_service import Fetch, fetch_weather, http_get
 from . import customer_reports, quality, sales_reports, weather_reports
 from .customer_reports import SALE_COLUMNS, USER_COLUMNS
@@ -140,6 +141,19 @@ def land_user_profiles(spark: SparkSession, json_path: str | list[str], database
     return save_table(read_json_records(spark, json_path), table_name(database, "usermaster"))
 
 
+def is_url(source: str) -> bool:
+    return source.startswith(("http://", "https://"))
+
+
+def land_user_replies(
+    spark: SparkSession, urls: list[str], database: str = DEFAULT_DATABASE, fetch: Fetch = http_get
+) -> DataFrame:
+    """Request the user-profile service's pages on the executors and store every record as ``usermaster``."""
+    ensure_database(spark, database)
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    return save_table(fetch_json_records(pages, fetch=fetch), table_name(database, "usermaster"))
+
+
 def land_weather_replies(weather_replies: DataFrame, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Store the latest reply per requested location as ``weathermaster``; returns the stored table."""
     spark = weather_replies.sparkSession
@@ -288,7 +302,8 @@ def run_user_sales_job(
 ) -> JobResult:
     """Run the whole batch job.
 
-    1. Land the sales CSV files as ``salesmaster`` and the user replies as ``usermaster``.
+    1. Land the sales CSV files as ``salesmaster`` and the user replies as
+       ``usermaster``; ``users_source`` is JSON files or the service's page URLs.
     2. Request weather once per distinct user location; store the replies as ``weathermaster``.
     3. Join current users to their lines and their location's weather, run the
        configured SQL over that view and store the result as ``usersales``.
@@ -297,7 +312,11 @@ def run_user_sales_job(
     db = config.database
     ensure_database(spark, db)
     sales = land_sales_csv(spark, sales_path, db)
-    records = land_user_profiles(spark, users_source, db)
+    sources = [users_source] if isinstance(users_source, str) else list(users_source)
+    if all(is_url(s) for s in sources):
+        records = land_user_replies(spark, sources, db, fetch)
+    else:
+        records = land_user_profiles(spark, users_source, db)
     replies = fetch_weather(user_locations(records), weather_base_url, api_key, fetch=fetch, partitions=weather_partitions)
     replies = replies.withColumn("fetched_at", F.localtimestamp())
     weather = latest_per_key(replies.where("ok"), ["lat", "lon"], "fetched_at").select(

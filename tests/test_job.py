@@ -87,3 +87,29 @@ def test_whole_job_builds_tables_and_reports(spark, scratch):
     sales_by_weather = {r["Weather"]: r["Sales_Price"] for r in result.reports["sales_by_weather"].collect()}
     assert sales_by_weather == {"Rain": 11.98, "Clear": 25.75, "Other": 7.75, "Snow": None}
     assert {r["id"]: r["total_sales_amount"] for r in result.reports["sales_per_customer"].collect()}[1] == 10
+
+
+class UsersAndWeatherService(ReplayService):
+    """Made-up replies: the user listing as one page, and weather as in ReplayService."""
+
+    def __init__(self, users_page):
+        self.users_page = users_page
+
+    def __call__(self, url, timeout):
+        if url.startswith("https://users.invalid/"):
+            return self.users_page
+        return super().__call__(url, timeout)
+
+
+def test_whole_job_reads_users_from_service_pages(spark, scratch):
+    sales_path, users_path = _write_inputs(spark, scratch)
+    with open(users_path.replace("*.json", "page1.json")) as page:
+        service = UsersAndWeatherService(page.read())
+    db = f"job_{uuid.uuid4().hex[:8]}"
+    mt.ensure_database(spark, db, os.path.join(scratch, "warehouse"))
+    result = mt.run_user_sales_job(
+        spark, mt.JobConfig(database=db), sales_path, ["https://users.invalid/list?page=1"],
+        "https://weather.invalid/", "k", fetch=service,
+    )
+    assert spark.table(f"{db}.usermaster").count() == len(USERS)
+    assert result.usersales.count() == 7

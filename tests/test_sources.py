@@ -73,3 +73,37 @@ def test_fetch_retries_and_reports_failures_without_the_key(spark):
     assert json.loads(got[1.5]["main"]) == {"temp": 280.5}
     assert not got[9.0]["ok"] and got[9.0]["weather"] is None
     assert all(secret not in str(r) for r in got.values())
+
+
+class ListingService:
+    """A made-up user-profile service with two pages, one answering only on the second try."""
+
+    def __init__(self):
+        self.calls = 0
+
+    def __call__(self, url, timeout):
+        self.calls += 1
+        if url.endswith("page=1"):
+            return json.dumps([{"id": 1, "name": "Ana", "fetched_at": "2024-05-31T01:00:00"}, {"id": 2}])
+        if url.endswith("page=2"):
+            if self.calls % 2 == 1:
+                raise ConnectionError("reset")
+            return json.dumps({"id": 3, "address": {"city": "X", "geo": {"lat": "1.5", "lng": "2"}}})
+        raise LookupError("404")
+
+
+def test_json_records_from_service_pages(spark):
+    from retail_insights.sources.http_json import fetch_json_records
+
+    urls = spark.createDataFrame([("https://users.invalid/list?page=1",), ("https://users.invalid/list?page=2",)], "url string")
+    rows = {r["id"]: r for r in fetch_json_records(urls, fetch=ListingService(), backoff=0.0).collect()}
+    assert sorted(rows) == [1, 2, 3]
+    assert rows[1]["name"] == "Ana" and rows[3]["address"]["geo"]["lat"] == "1.5"
+
+
+def test_json_records_fail_loudly_when_a_page_never_answers(spark):
+    from retail_insights.sources.http_json import fetch_json_records
+
+    urls = spark.createDataFrame([("https://users.invalid/list?page=9",)], "url string")
+    with pytest.raises(Exception):
+        fetch_json_records(urls, fetch=ListingService(), retries=1, backoff=0.0).collect()
