@@ -113,3 +113,17 @@ def test_whole_job_reads_users_from_service_pages(spark, scratch):
     )
     assert spark.table(f"{db}.usermaster").count() == len(USERS)
     assert result.usersales.count() == 7
+
+
+def test_command_line_arguments(tmp_path):
+    import pytest as _pytest
+
+    from retail_insights.job import parse_args, read_key
+
+    key_file = tmp_path / "key"
+    key_file.write_text("made-up-key\n")  # made up for the test
+    args = parse_args(["conf.json", "/in/*.csv", "https://users.invalid/a,https://users.invalid/b", "https://w.invalid/",
+                       "--api-key-file", str(key_file)])
+    assert read_key(args) == "made-up-key" and args.users.count(",") == 1
+    with _pytest.raises(SystemExit):
+        parse_args(["conf.json", "/in/*.csv", "/users/*.json", "https://w.invalid/"])
