@@ -1,8 +1,11 @@
 """Parquet tables in the session catalog: create, save, evolve and merge.
 
-Tables are managed Parquet tables in a named database, created if missing.
-The schema goes to the catalog as a ``StructType``, so every type, nested ones
-included, is kept as it is.
+Tables are Parquet tables in a named database, created if missing, each kept
+in the folder ``<database location>/<table>``. Naming the folder explicitly
+lets a later session that does not know the table (for instance with an
+in-memory catalog) overwrite or adopt it instead of failing on the existing
+folder. The schema goes to the catalog as a ``StructType``, so every type,
+nested ones included, is kept as it is.
 """
 
 from __future__ import annotations
@@ -28,11 +31,25 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
 
 
+def _parts(name: str) -> tuple[str, str]:
+    database, table = name.split(".", 1)
+    return database.strip("`"), table.strip("`")
+
+
+def table_path(spark: SparkSession, name: str) -> str:
+    """The folder of table ``database.table``: the table's name below the database's location."""
+    database, table = _parts(name)
+    return spark.catalog.getDatabase(database).locationUri.rstrip("/") + "/" + table
+
+
 def create_table(spark: SparkSession, name: str, schema: T.StructType) -> bool:
-    """Create an empty Parquet table with ``schema`` unless it exists. True if created."""
+    """Create a Parquet table with ``schema`` unless it exists. True if created.
+
+    A folder left by an earlier session is adopted with its rows.
+    """
     if spark.catalog.tableExists(name):
         return False
-    spark.catalog.createTable(name, source="parquet", schema=schema)
+    spark.catalog.createTable(name, path=table_path(spark, name), source="parquet", schema=schema)
     return True
 
 
@@ -41,8 +58,9 @@ def save_table(df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
 
     ``overwrite`` makes a rerun replace the table instead of adding rows.
     """
-    df.write.format("parquet").mode(mode).saveAsTable(name)
-    return df.sparkSession.table(name)
+    spark = df.sparkSession
+    df.write.format("parquet").mode(mode).option("path", table_path(spark, name)).saveAsTable(name)
+    return spark.table(name)
 
 
 def detached(df: DataFrame) -> DataFrame:

@@ -102,3 +102,15 @@ def test_merge_order_does_not_matter_and_ties_keep_stored(spark, db):
     merge_latest(spark, a, _records(spark, [(1, "same time", T + day)]), ["id"], "fetched_at")
     assert spark.table(a).select("email").first()[0] == "new"
     assert spark.table(a).where(F.col("id") == 1).count() == 1
+
+
+def test_a_later_session_overwrites_a_table_it_does_not_know(spark, db):
+    name = table_name(db, "kept")
+    save_table(spark.createDataFrame([(1,), (2,)], "id int"), name)
+    # Forget the table as a new session with an in-memory catalog would; its folder stays.
+    spark.sql(f"DROP TABLE {name}")
+    assert not spark.catalog.tableExists(name)
+    assert save_table(spark.createDataFrame([(3,)], "id int"), name).collect()[0][0] == 3
+    spark.sql(f"DROP TABLE {name}")
+    assert create_table(spark, name, spark.createDataFrame([], "id int").schema)
+    assert [r[0] for r in spark.table(name).collect()] == [3]
