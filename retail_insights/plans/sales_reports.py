@@ -37,7 +37,7 @@ def _month(df: DataFrame) -> Column:
     return F.month(strict_date("order_date"))
 
 
-# --- The reference job's reports -------------------------------------------------
+# --- The job's core reports ----------------------------------------------------
 
 
 def avg_quantity_per_product(sales: DataFrame) -> DataFrame:
@@ -356,7 +356,7 @@ def customer_rfm(sales: DataFrame, as_of: str | None = None) -> DataFrame:
         "order_id",
         money("price").alias("amount"),
     ).where(F.col("customer_id").isNotNull() & F.col("d").isNotNull())
-    reference = F.to_date(F.lit(as_of)) if as_of is not None else keyed.select(F.max("d")).scalar()
+    as_of_date = F.to_date(F.lit(as_of)) if as_of is not None else keyed.select(F.max("d")).scalar()
     per_customer = keyed.groupBy("customer_id").agg(
         F.max("d").alias("last_order_date"),
         F.count_distinct("order_id").alias("frequency"),
@@ -365,7 +365,7 @@ def customer_rfm(sales: DataFrame, as_of: str | None = None) -> DataFrame:
     return per_customer.select(
         "customer_id",
         "last_order_date",
-        F.datediff(reference, F.col("last_order_date")).alias("recency_days"),
+        F.datediff(as_of_date, F.col("last_order_date")).alias("recency_days"),
         "frequency",
         "monetary",
     )
