@@ -74,3 +74,44 @@ def test_no_join_is_forced_to_broadcast(spark, folder):
         with contextlib.redirect_stdout(out):
             runner(spark, folder).explain(extended=True)
         assert "strategy=broadcast" not in out.getvalue()
+
+
+def test_hot_customer_is_split_across_tasks(spark):
+    """With broadcasts off, adaptive execution splits the partition of a customer holding 30% of lines."""
+    import datetime
+
+    from pyspark.sql import functions as F
+
+    from retail_insights.operators.joins import users_left_join_sales
+    from retail_insights.operators.users import current_users
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        hot = F.when(F.col("id") % 10 < 3, F.lit("1")).otherwise((F.col("id") % 2000).cast("string"))
+        sales = spark.range(200000).select(hot.alias("customer_id"), F.col("id").cast("string").alias("order_id"))
+        stamp = F.lit(datetime.datetime(2024, 1, 1)).cast("timestamp_ntz")
+        users = spark.range(1, 2000).select("id", F.col("id").cast("string").alias("name"), stamp.alias("fetched_at"))
+        joined = users_left_join_sales(current_users(users, "name"), sales, ["id", "name"], ["customer_id", "order_id"])
+        rows = joined.collect()
+        assert sum(1 for r in rows if r["id"] == 1) == 60000
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            joined.explain()
+        assert "SortMergeJoin(skew=true)" in out.getvalue()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
