@@ -177,22 +177,25 @@ FROM order_rows
 def column_quality_profile(sales: DataFrame) -> DataFrame:
     """Per sales column: NULL, blank, unreadable and readable value counts.
 
-    One pass computes all 24 counts as a single global aggregate (partial per
-    task, one row merged), which is then unpivoted into six rows.
+    Each line's six values are first classified once (0 NULL, 1 blank, 2 bad,
+    3 good); one global aggregate then counts the classes (partial per task,
+    one row merged), and the counts are unpivoted into six rows.
     """
     checks = dict(sale_checks(strict_keys=False))
-    measures = []
+    classes = []
     for name in SALES_COLUMNS:
         value = F.col(name)
-        blank = value.isNotNull() & (trimmed(name) == "")
-        good = value.isNotNull() & ~blank & F.coalesce(checks[name], F.lit(False))
-        measures += [
-            F.count(F.when(value.isNull(), True)).alias(f"{name}__nulls"),
-            F.count(F.when(blank, True)).alias(f"{name}__blanks"),
-            F.count(F.when(value.isNotNull() & ~blank & ~good, True)).alias(f"{name}__bad"),
-            F.count(F.when(good, True)).alias(f"{name}__good"),
-        ]
-    counts = sales.agg(*measures)
+        status = (
+            F.when(value.isNull(), 0)
+            .when(trimmed(name) == "", 1)
+            .when(F.coalesce(checks[name], F.lit(False)), 3)
+            .otherwise(2)
+        )
+        classes.append(status.alias(name))
+    kinds = ["nulls", "blanks", "bad", "good"]
+    counts = sales.select(*classes).agg(
+        *[F.count(F.when(F.col(n) == k, True)).alias(f"{n}__{kinds[k]}") for n in SALES_COLUMNS for k in range(4)]
+    )
     stacked = ", ".join(
         f"'{n}', `{n}__nulls`, `{n}__blanks`, `{n}__bad`, `{n}__good`" for n in SALES_COLUMNS
     )
