@@ -16,7 +16,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.parsing import customer_key, key_bigint, key_int, money, money_total, num, strict_date, whole
+from ..functions.parsing import (
+    customer_key,
+    key_bigint,
+    key_int,
+    money,
+    money_total,
+    num,
+    order_year_month,
+    strict_date,
+    whole,
+)
 from ..operators.joins import users_left_join_sales
 from ..operators.users import current_users
 from ..sources import tables
@@ -314,6 +324,49 @@ WHERE f.records >= 2
 """
 
 
+def _month_start(year_month_col: str) -> Column:
+    return F.to_date(F.concat(F.col(year_month_col), F.lit("-01")))
+
+
+def cohort_retention(sales: DataFrame) -> DataFrame:
+    """Customers by the month of their first purchase and how many buy again in later months.
+
+    Works on distinct (customer key, year-month) pairs of lines with a valid
+    order date, so every customer counts once per month however many lines it
+    has. Output: cohort_month, months_since (0 is the first month), customers
+    active that month, cohort_size and retention = customers / cohort_size.
+    """
+    active = (
+        sales.select(customer_key("customer_id").alias("k"), order_year_month().alias("ym"))
+        .where(F.col("k").isNotNull() & F.col("ym").isNotNull())
+        .distinct()
+    )
+    first = active.groupBy("k").agg(F.min("ym").alias("cohort_month"))
+    since = F.months_between(_month_start("ym"), _month_start("cohort_month")).cast("int")
+    per = active.join(first, "k").groupBy("cohort_month", since.alias("months_since")).agg(
+        F.count(F.lit(1)).alias("customers")
+    )
+    sizes = per.where(F.col("months_since") == 0).select("cohort_month", F.col("customers").alias("cohort_size"))
+    return per.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since", "customers", "cohort_size",
+        (F.col("customers") / F.col("cohort_size")).alias("retention"),
+    )
+
+
+COHORT_RETENTION_SQL = f"""
+WITH {SALES_CTE},
+a AS (SELECT DISTINCT ckey AS k, strftime(odate, '%Y-%m') AS ym FROM sales WHERE ckey IS NOT NULL AND odate IS NOT NULL),
+f AS (SELECT k, min(ym) AS cohort_month FROM a GROUP BY k),
+p AS (SELECT f.cohort_month,
+             CAST(date_diff('month', CAST(f.cohort_month || '-01' AS DATE), CAST(a.ym || '-01' AS DATE)) AS INTEGER) AS months_since,
+             count(*) AS customers
+      FROM a JOIN f USING (k) GROUP BY 1, 2)
+SELECT p.cohort_month, p.months_since, p.customers, s.customers AS cohort_size,
+       CAST(p.customers AS DOUBLE) / s.customers AS retention
+FROM p JOIN p s ON s.cohort_month = p.cohort_month AND s.months_since = 0
+"""
+
+
 # --- Runners over a folder of tables -----------------------------------------------
 
 
@@ -367,3 +420,7 @@ def run_sales_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_user_profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_profile_changes(tables.user_profiles(spark, data_dir))
+
+
+def run_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohort_retention(tables.order_rows(spark, data_dir))
