@@ -67,8 +67,9 @@ def fetch_weather(
 
     ``locations`` should hold each location once. ``fetch`` takes a URL and a
     timeout and returns the body; tests pass a stand-in for the service.
-    Output: lat, lon, ok, weather (conditions), main (measurements as raw JSON
-    text), coord, name and dt of the reply.
+    ``partitions`` (default: the cluster's parallelism) bounds how many
+    requests are in flight. Output: lat, lon, ok, weather (conditions), main
+    (measurements as raw JSON text), coord, name and dt of the reply.
     """
     out_schema = "lat decimal(9,4), lon decimal(9,4), ok boolean, body string"
 
@@ -82,9 +83,11 @@ def fetch_weather(
                 {"lat": batch["lat"], "lon": batch["lon"], "ok": [b is not None for b in bodies], "body": bodies}
             )
 
-    spread = locations.select("lat", "lon")
-    if partitions:
-        spread = spread.repartition(partitions)
+    # Requests run in parallel across this many tasks. An explicit count is kept as
+    # given: adaptive execution would otherwise coalesce a small location table
+    # into one partition and send every request from a single task.
+    parallel = partitions or locations.sparkSession.sparkContext.defaultParallelism
+    spread = locations.select("lat", "lon").repartition(parallel)
     replies = spread.mapInPandas(request_partition, out_schema)
     parsed = replies.withColumn("reply", F.from_json("body", WEATHER_REPLY_SCHEMA, JSON_OPTIONS))
     return parsed.select(
