@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.parsing import cents, money, num, strict_date
+from ..functions.parsing import cents, customer_key, money, num, strict_date
 from ..sources import tables
-from .sql_parts import SALES_CTE, cents_sql, money_sql
+from .sql_parts import SALES_CTE, cents_sql, key_sql, money_sql
 
 UNKNOWN_CHANNEL = "unknown"
 
@@ -50,7 +50,7 @@ WITH x AS (
               ELSE lower(trim(channel)) END AS channel,
          {money_sql()} AS amount,
          coalesce(CASE WHEN ends_with(trim(discount), '%')
-                       THEN TRY_CAST(rtrim(trim(discount), '%') AS DECIMAL(12,6)) / 100
+                       THEN TRY_CAST(rtrim(trim(discount), '%') AS DECIMAL(12,6)) * 0.01
                        ELSE TRY_CAST(trim(discount) AS DECIMAL(12,6)) END, 0) AS rate
   FROM order_rows_ext)
 SELECT channel, count(*) AS lines, count(*) FILTER (WHERE rate > 0) AS discounted_lines,
@@ -59,6 +59,36 @@ FROM x GROUP BY channel
 """
 
 
+def sales_by_store(sales_ext: DataFrame) -> DataFrame:
+    """Per store code of lines sold through the 'store' channel: lines, customers and amounts.
+
+    Store codes are compared trimmed and upper-cased; a store line without a
+    code forms one NULL group. Customers are distinct customer keys.
+    """
+    rate = F.coalesce(discount_rate(F.col("discount")), F.lit(0).cast("decimal(12,6)"))
+    amount = money("price")
+    store_lines = sales_ext.where(channel_label(F.col("channel")) == "store")
+    return store_lines.groupBy(F.upper(F.trim("store_code")).alias("store_code")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct(customer_key("customer_id")).alias("customers"),
+        cents(F.sum(amount)).alias("sales_amount"),
+        cents(F.sum(amount * (F.lit(1) - rate))).alias("net_amount"),
+    )
+
+
+SALES_BY_STORE_SQL = f"""
+WITH x AS (
+  SELECT upper(trim(store_code)) AS store_code, {key_sql('customer_id')} AS ckey, {money_sql()} AS amount,
+         coalesce(CASE WHEN ends_with(trim(discount), '%')
+                       THEN TRY_CAST(rtrim(trim(discount), '%') AS DECIMAL(12,6)) * 0.01
+                       ELSE TRY_CAST(trim(discount) AS DECIMAL(12,6)) END, 0) AS rate
+  FROM order_rows_ext WHERE lower(trim(channel)) = 'store')
+SELECT store_code, count(*) AS lines, count(DISTINCT ckey) AS customers,
+       {cents_sql('sum(amount)')} AS sales_amount, {cents_sql('sum(amount * (1 - rate))')} AS net_amount
+FROM x GROUP BY store_code
+"""
+
+
 def weekday_sales(sales: DataFrame) -> DataFrame:
     """Lines, quantity and amount per day of the week of the order date (1 = Monday).
 
@@ -88,3 +118,7 @@ def run_sales_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_weekday_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekday_sales(tables.order_rows(spark, data_dir))
+
+
+def run_sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales_by_store(tables.order_rows_ext(spark, data_dir))
