@@ -104,7 +104,7 @@ class LanguageModel:
         if not text or not self.languages or not LETTER.search(text):
             return "und", 0.0
         words = words_of(text)
-        if new := set(words) - self.rows.keys():
+        if new := set(words).difference(self.rows):
             if len(self.rows) > REMEMBERED:
                 self.clear()
                 new = set(words)

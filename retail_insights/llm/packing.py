@@ -51,7 +51,7 @@ class WordTokens:
     def _learn(self, words: set[bytes]) -> None:
         """Look up words that are new; punctuation after a letter or digit is a token of its own."""
         ended = {w for w in words if w[-1] in MARKS and w[-2:-1].isalnum()}
-        new = list(((words - ended) | {part for w in ended for part in (w[:-1], w[-1:])}) - self.known.keys())
+        new = list(((words - ended) | {part for w in ended for part in (w[:-1], w[-1:])}).difference(self.known))
         for start in range(0, len(new), 10_000):
             part = new[start : start + 10_000]
             found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
@@ -65,7 +65,7 @@ class WordTokens:
         words = [(text if b"<|" in text else text.lower()).split() for text in raw]
         if len(self.known) > REMEMBERED:
             self.known = {}
-        self._learn({word for text in words for word in text} - self.known.keys())
+        self._learn({word for text in words for word in text}.difference(self.known))
         return [b"".join(map(self.known.__getitem__, text)) for text in words]
 
 
