@@ -11,7 +11,8 @@ The join is exact and works on globally ordered sets, rarest n-gram first:
    per text.
 4. In groups that still hold several families, a prefix tree of the first n-grams finds the other
    candidates: branches share the overlap counted so far and are cut off once the remaining length
-   cannot reach the overlap needed. Only pairs that pass are compared in full.
+   cannot reach the overlap needed. Sets of up to ``WHOLE_SETS`` n-grams are in the tree as a whole,
+   so their overlap is exact there; of the other pairs, those that pass are compared in full.
 
 No step lists all pairs of a group. N-grams that are very common in a small sample of texts skip
 the counting in step 1 and come last in the order, which changes the work but not the result.
@@ -37,6 +38,7 @@ from retail_insights.llm.tables import documents, ensure_checkpoint_dir, slices
 SAMPLE_TEXTS = 2000
 COMMON_SHARE = 0.02
 GROUP_ROWS = 2000
+WHOLE_SETS = 200
 ITEM_BITS = 40
 COMMON = 65_535
 
@@ -202,17 +204,20 @@ def common_items(texts: DataFrame, total: int, buckets: int, words_per_gram: int
 
 def prefix_tree_pairs(
     groups: np.ndarray, lists: list[np.ndarray], sizes: np.ndarray, families: np.ndarray, threshold: float
-) -> list[tuple[int, int]]:
+) -> list[tuple[int, int, bool]]:
     """Pairs of rows of one group, but of different families, that can reach the threshold.
 
+    The third entry tells pairs that are known to reach it.
+
     ``lists`` holds the first n-grams of each set in global order, from the one that its group shares;
     ``sizes`` counts whole sets. The lists of all groups form one tree, in which a node is a range of
     sorted rows. Many sets walk it at once, level by level, each with the overlap counted so far, and
     leave a branch when its size, its families or its remaining length rule out a pair.
     """
-    keys = [g.to_bytes(8) + row.astype(">i8").tobytes() for g, row in zip(groups.tolist(), lists)]
+    rows = [np.concatenate([[g], row]) for g, row in zip(groups, lists)]
+    keys = [row.astype(">i8").tobytes() for row in rows]
     order = np.array(sorted(range(len(keys)), key=keys.__getitem__))
-    rows = [np.concatenate([[groups[i]], lists[i]]) for i in order]
+    rows = [rows[i] for i in order]
     length = np.array([len(r) for r in rows])
     offset = np.concatenate([[0], length.cumsum()])
     shared = np.zeros(len(rows), int)  # leading entries in common with the row before
@@ -226,12 +231,13 @@ def prefix_tree_pairs(
     item_at = np.full(len(owner) + len(rows), -1)
     item_at[np.arange(len(owner)) + owner + 1] = flat
     size, family = sizes[order], families[order]
-    rest = size - np.floor(size * (1 - threshold) + 1e-9).astype(int) - 1  # n-grams after the first ones
+    # N-grams after the listed ones
+    rest = np.where(size <= WHOLE_SETS, 0, size - np.floor(size * (1 - threshold) + 1e-9).astype(int) - 1)
     share = threshold / (1 + threshold)
     heads = np.flatnonzero(shared == 0)
     ends = np.append(heads, len(rows))
     group = np.searchsorted(heads, np.arange(len(rows)), "right") - 1
-    pairs: list[tuple[int, int]] = []
+    pairs: list[tuple[int, int, bool]] = []
     load = np.cumsum(ends[group + 1] - ends[group]) // 500_000
     for chunk in range(int(load[-1]) + 1):
         probe = np.flatnonzero(load == chunk)
@@ -243,18 +249,22 @@ def prefix_tree_pairs(
             if level:
                 code = probe * len(vocabulary) + item_at[offset[head] + level]
                 overlap = overlap + (held[np.minimum(np.searchsorted(held, code), len(held) - 1)] == code)
-            longest, least, most = (f.reduceat(x, nodes)[at] for f, x in ((np.maximum, length), (np.minimum, size), (np.maximum, size)))
-            one_family = (np.minimum.reduceat(family, nodes)[at] == family[probe]) & (np.maximum.reduceat(family, nodes)[at] == family[probe])
+            longest, most, after = (np.maximum.reduceat(x, nodes)[at] for x in (length, size, rest))
+            least = np.minimum.reduceat(size, nodes)[at]
             own = size[probe]
+            one_family = (np.minimum.reduceat(family, nodes)[at] == family[probe]) & (np.maximum.reduceat(family, nodes)[at] == family[probe])
             least, most = np.maximum(least, own * threshold - 1e-9), np.minimum(most, own / threshold + 1e-9)
-            needed = np.minimum(*(share * (own + s) - np.maximum(rest[probe], s * threshold) for s in (least, most)))
+            needed = share * (own + least) - np.maximum(rest[probe], after)
             alive = (below > probe + 1) & ~one_family & (least <= most) & (overlap + longest - level - 1 >= needed - 1e-6)
             probe, head, below, overlap = probe[alive], head[alive], below[alive], overlap[alive]
             # Rows that end at this node come first in its range
             whole = np.flatnonzero(length == level + 1)
             stop = head + np.searchsorted(whole, below) - np.searchsorted(whole, head)
-            for p, a, b in zip(probe, head, stop):
-                pairs += [(int(order[p]), int(order[o])) for o in range(max(a, p + 1), b) if family[o] != family[p]]
+            for p, a, b, common in zip(probe, np.maximum(head, probe + 1), stop, overlap):
+                others = np.arange(a, b)
+                enough = common + np.maximum(rest[p], rest[a:b]) >= share * (size[p] + size[a:b]) - 1e-6
+                others = others[enough & (family[a:b] != family[p])]
+                pairs += [(int(order[p]), int(order[o]), bool(rest[p] == rest[o] == 0)) for o in others]
             level += 1
             nodes = np.flatnonzero(shared <= level)
             a, b = np.searchsorted(nodes, stop), np.searchsorted(nodes, below)
@@ -270,9 +280,23 @@ def _group_pairs(threshold: float):
     def find(key: tuple, rows: pa.Table) -> pa.Table:
         docs, blocks, i, j = (rows[c].to_numpy() for c in ("doc", "block", "i", "j"))
         _, groups = np.unique(np.stack([rows["item"].to_numpy(), i, j]), axis=1, return_inverse=True)
-        lists = [np.asarray(v.values) for v in rows["firsts"]]
+        lists = [np.asarray(v.values) for v in rows["listed"]]
         found = prefix_tree_pairs(groups, lists, rows["n"].to_numpy(), rows["family"].to_numpy(), threshold)
-        kept = {tuple(sorted((int(docs[a]), int(docs[b])))) for a, b in found if i[a] == j[a] or blocks[a] != blocks[b]}
+        families, joined, kept = rows["family"].to_numpy(), {}, set()
+
+        def top(family: int) -> int:
+            while (above := joined.get(family, family)) != family:
+                family = above
+            return family
+
+        for a, b, certain in found:
+            if i[a] != j[a] and blocks[a] == blocks[b]:
+                continue
+            # One link is enough to join two families
+            if (one := top(int(families[a]))) != (two := top(int(families[b]))):
+                kept.add(tuple(sorted((int(docs[a]), int(docs[b])))))
+                if certain:
+                    joined[max(one, two)] = min(one, two)
         columns = list(zip(*sorted(kept))) or [(), ()]
         return pa.table([pa.array(c, pa.int64()) for c in columns], ["a", "b"])
 
@@ -286,7 +310,9 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     allowed = F.floor(F.col("n") * (threshold.denominator - threshold.numerator) / threshold.denominator).cast("int")
     # Unshared n-grams are the rarest, so they take the first places
     taken = F.greatest(allowed + 1 - (F.col("n") - F.size("items")).cast("int"), F.lit(0))
-    firsts = sets.select("doc", "n", F.slice("items", 1, taken).alias("firsts")).where(F.size("firsts") > 0)
+    listed = F.when(F.col("n") <= WHOLE_SETS, F.col("items")).otherwise(F.slice("items", 1, taken))
+    placed = sets.select("doc", "n", F.slice("items", 1, taken).alias("firsts"), listed.alias("listed"))
+    firsts = placed.where(F.size("firsts") > 0)
     rows = firsts.select("doc", F.explode("firsts").alias("item"))
 
     def verified(pairs: DataFrame) -> DataFrame:
@@ -319,7 +345,7 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
         F.least("block", "other").alias("i"),
         F.greatest("block", "other").alias("j"),
         *("doc", "n", "family", "block"),
-        F.slice("firsts", F.col("at") + 1, F.size("firsts")).alias("firsts"),
+        F.slice("listed", F.col("at") + 1, F.size("listed")).alias("listed"),
     )
     members = members.withColumn("part", F.pmod(F.xxhash64("item", "i", "j"), F.lit(parts)))
     candidates = members.groupBy("part").applyInArrow(_group_pairs(share), "a long, b long").distinct()
