@@ -45,7 +45,7 @@ def fingerprints(df: DataFrame, keys: list[str], text_col: str, words_per_term:
     of sums per text is all that moves, and nothing moves where ``df`` is partitioned by a key.
     """
     terms = df.select(*keys, F.explode_outer(term_hashes(F.col(text_col), words_per_term)).alias("_t0"))
-    terms = terms.withColumn("_t1", F.xxhash64("_t0"))
+    terms = terms.withColumn("_t1", F.when(F.col("_t0").isNotNull(), F.xxhash64("_t0")))
     sums = [
         F.sum(F.shiftrightunsigned(F.col(f"_t{half}"), j).bitwiseAND(F.lit(LANES))).alias(f"_s{half}_{j}")
         for half in (0, 1)
