@@ -24,15 +24,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign followed by ASCII digits.
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 # ASCII digits only.
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 # A plain or scientific decimal number, e.g. 12, -3.5, .5, 5., 1e2.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Calendar date text in the export's only valid layout.
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Price as the export should write it: optional minus, digits, up to two decimals.
-PRICE_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+PRICE_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 
 MONEY_TYPE = "decimal(24,6)"
 
@@ -65,7 +65,8 @@ def customer_key(c: str | Column = "customer_id") -> Column:
 
 def money(c: str | Column = "price") -> Column:
     """Trimmed text as an exact decimal amount, NULL if unreadable or too large."""
-    return trimmed(c).try_cast(MONEY_TYPE)
+    t = trimmed(c)
+    return F.when(t.rlike(DECIMAL_NUMBER), t.try_cast(MONEY_TYPE))
 
 
 def num(c: str | Column = "quantity") -> Column:
@@ -76,7 +77,12 @@ def num(c: str | Column = "quantity") -> Column:
 
 def whole(c: str | Column) -> Column:
     """Trimmed text read as a decimal number, truncated toward zero to int."""
-    return trimmed(c).try_cast("decimal(38,9)").try_cast("int")
+    t = trimmed(c)
+    # Digits before the point are the answer unless an exponent moves it; a cast would round
+    plain = F.regexp_extract(t, r"^[+-]?[0-9]*", 0)
+    integer = F.when(plain.isin("", "+", "-"), F.lit(0)).otherwise(plain.try_cast("int"))
+    moved = t.try_cast("decimal(38,18)").try_cast("int")
+    return F.when(t.rlike(DECIMAL_NUMBER), F.when(t.rlike("[eE]"), moved).otherwise(integer))
 
 
 def strict_date(c: str | Column = "order_date") -> Column:
@@ -112,6 +118,19 @@ def money_total(amount: Column) -> Column:
     return F.round(F.sum(amount), 2).cast("double")
 
 
+def mean_cents(total: Column, count: Column) -> Column:
+    """``total / count`` rounded half up to cents, as double; NULL for no rows.
+
+    ``total`` is a sum of ``MONEY_TYPE`` amounts. A decimal quotient is itself
+    rounded, so the half cent is decided by the remainder of whole numbers.
+    """
+    millionths = (F.abs(total) * 1_000_000).cast("decimal(38,0)")
+    cent = F.nullif(count, F.lit(0)).cast("decimal(18,0)") * 10_000
+    doubled = (millionths * 2 + cent).cast("decimal(38,0)")
+    whole_cents = (doubled - doubled % (cent * 2)) / (cent * 2)
+    return (F.signum(total.cast("double")) * whole_cents.cast("bigint") / 100).cast("double")
+
+
 def cents(amount: Column) -> Column:
     """An exact amount rounded half up to cents, as double."""
     return F.round(amount, 2).cast("double")

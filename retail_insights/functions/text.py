@@ -71,7 +71,7 @@ def normalize_timestamp(c: Column, fmt: str = DEFAULT_TIMESTAMP_FORMAT) -> Colum
        year 9999 are kept unchanged.
     4. Anything else is returned unchanged.
     """
-    millis = F.when(c.rlike(r"^[0-9]{10,18}$"), c.try_cast("bigint"))
+    millis = F.when(c.rlike(r"^[0-9]{10,18}\z"), c.try_cast("bigint"))
     utc_wall_clock = F.timestamp_add(
         "MILLISECOND", millis, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     )

@@ -55,8 +55,3 @@ def users_left_join_sales(
     )
     return matched.unionByName(lonely)
 
-
-def sales_of_known_users(sales: DataFrame, users: DataFrame, name: str = KEY) -> DataFrame:
-    """Sales lines whose customer key equals a user id, with the key as ``name``."""
-    ids = users.select(F.col("id").alias(name))
-    return with_customer_key(sales, name).join(ids, name, "left_semi")

@@ -20,6 +20,7 @@ from ..functions.parsing import (
     customer_key,
     key_bigint,
     key_int,
+    mean_cents,
     money,
     money_total,
     num,
@@ -227,7 +228,7 @@ def customer_order_stats(user_profiles: DataFrame, sales: DataFrame) -> DataFram
         F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
         F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
         F.round("amount", 2).cast("double").alias("sales_amount"),
-        F.round(F.col("amount") / F.nullif(F.col("orders"), F.lit(0)), 2).cast("double").alias("avg_order_value"),
+        mean_cents(F.col("amount"), F.col("orders")).alias("avg_order_value"),
         "first_order_date",
         "last_order_date",
     )

@@ -317,12 +317,14 @@ def run_user_sales_job(
         records = land_user_replies(spark, sources, db, fetch)
     else:
         records = land_user_profiles(spark, users_source, db)
-    replies = fetch_weather(user_locations(records), weather_base_url, api_key, fetch=fetch, partitions=weather_partitions)
+    locations = user_locations(records)
+    replies = fetch_weather(locations, weather_base_url, api_key, fetch=fetch, partitions=weather_partitions)
     replies = replies.withColumn("fetched_at", F.localtimestamp())
     weather = latest_per_key(replies.where("ok"), ["lat", "lon"], "fetched_at").select(
         "lat", "lon", "fetched_at", "coord", "weather", "main", "name", "dt"
     )
-    weather = save_table(weather, table_name(db, "weathermaster"))
+    # No reply at all means an outage, which must not replace the weather stored before
+    weather = save_table(weather, table_name(db, "weathermaster"), allow_empty=locations.isEmpty())
     view = user_sales_view(current_users(records), sales, weather)
     usersales = save_table(sql_transform(view, config.view_name, config.sql), table_name(db, "usersales"))
     return JobResult(usersales=usersales, reports=report_set(sales, records, weather))

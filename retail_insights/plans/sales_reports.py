@@ -233,7 +233,7 @@ def month_over_month_growth(sales: DataFrame) -> DataFrame:
         F.col("amount").alias("previous"),
     )
     joined = monthly.join(shifted, "year_month", "left")
-    growth = F.when(F.col("previous") != 0, (F.col("amount") - F.col("previous")) / F.col("previous"))
+    growth = F.when(F.col("previous") != 0, (F.col("amount") - F.col("previous")).cast("double") / F.col("previous").cast("double"))
     return joined.select(
         "year_month",
         cents(F.col("amount")).alias("sales_amount"),

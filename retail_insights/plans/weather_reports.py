@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.parsing import customer_key, money, money_total, order_year_month
+from ..functions.parsing import customer_key, mean_cents, money, money_total, order_year_month
 from ..functions.text import location_key as location_key_expr
 from ..functions.weather import condition_label, coordinate, primary_condition
 from ..operators.joins import users_left_join_sales
@@ -95,8 +95,7 @@ def avg_sales_by_weather(user_profiles: DataFrame, sales: DataFrame, weather_rep
     users = _labelled_users(user_profiles, weather_replies)
     joined = users.join(totals, users.id == totals.ckey, "left")
     per_label = joined.groupBy("Weather").agg(F.sum("amount").alias("amount"), F.sum("priced").alias("priced"))
-    mean = F.col("amount") / F.nullif(F.col("priced"), F.lit(0))
-    return per_label.select("Weather", F.round(mean, 2).cast("double").alias("avg_sales_price"))
+    return per_label.select("Weather", mean_cents(F.col("amount"), F.col("priced")).alias("avg_sales_price"))
 
 
 AVG_SALES_BY_WEATHER_SQL = f"""
@@ -142,7 +141,7 @@ def weather_condition_share(user_profiles: DataFrame, sales: DataFrame, weather_
     joined = users.join(totals, users.id == totals.ckey, "inner")
     per_label = joined.groupBy("Weather").agg(F.sum("lines").alias("lines"), F.sum("amount").alias("amount"))
     everything = F.sum("amount").over(Window.partitionBy())
-    share = F.when(everything != 0, F.col("amount") / everything)
+    share = F.when(everything != 0, F.col("amount").cast("double") / everything.cast("double"))
     return per_label.select(
         "Weather", "lines", F.round("amount", 2).cast("double").alias("sales_amount"), share.cast("double").alias("share")
     )

@@ -1,15 +1,18 @@
 """Parquet tables in the session catalog: create, save, evolve and merge.
 
-Tables are Parquet tables in a named database, created if missing, each kept
-in the folder ``<database location>/<table>``. Naming the folder explicitly
-lets a later session that does not know the table (for instance with an
-in-memory catalog) overwrite or adopt it instead of failing on the existing
-folder. The schema goes to the catalog as a ``StructType``, so every type,
+Tables are Parquet tables in a named database, created if missing. Each write
+that replaces a table goes to a new folder below ``<database location>/<table>``,
+and the table is pointed there once the write is complete, so a failed write
+leaves the old table as it was. Earlier folders stay until someone removes
+them. A later session that does not know the table (for instance with an
+in-memory catalog) adopts the newest complete folder. The schema goes to the catalog as a ``StructType``, so every type,
 nested ones included, is kept as it is.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +45,21 @@ def table_path(spark: SparkSession, name: str) -> str:
     return spark.catalog.getDatabase(database).locationUri.rstrip("/") + "/" + table
 
 
+def _new_version(spark: SparkSession, name: str) -> str:
+    return f"{table_path(spark, name)}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _latest_version(spark: SparkSession, name: str) -> str | None:
+    """The newest folder of the table that was written completely."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    base = hadoop.Path(table_path(spark, name))
+    files = base.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(base):
+        return None
+    versions = sorted(s.getPath().toString() for s in files.listStatus(base) if s.getPath().getName().startswith("v"))
+    return next((v for v in reversed(versions) if files.exists(hadoop.Path(v, "_SUCCESS"))), None)
+
+
 def create_table(spark: SparkSession, name: str, schema: T.StructType) -> bool:
     """Create a Parquet table with ``schema`` unless it exists. True if created.
 
@@ -49,17 +67,34 @@ def create_table(spark: SparkSession, name: str, schema: T.StructType) -> bool:
     """
     if spark.catalog.tableExists(name):
         return False
-    spark.catalog.createTable(name, path=table_path(spark, name), source="parquet", schema=schema)
+    folder = _latest_version(spark, name) or _new_version(spark, name)
+    spark.catalog.createTable(name, path=folder, source="parquet", schema=schema)
     return True
 
 
-def save_table(df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
+def save_table(df: DataFrame, name: str, mode: str = "overwrite", allow_empty: bool = True) -> DataFrame:
     """Write ``df`` as the Parquet table ``name`` and return the stored table.
 
-    ``overwrite`` makes a rerun replace the table instead of adding rows.
+    ``overwrite`` makes a rerun replace the table instead of adding rows. The
+    table changes only after all rows are written, and not at all if there are
+    none and ``allow_empty`` is off.
     """
     spark = df.sparkSession
-    df.write.format("parquet").mode(mode).option("path", table_path(spark, name)).saveAsTable(name)
+    if mode != "overwrite" and spark.catalog.tableExists(name):
+        df.write.format("parquet").mode(mode).saveAsTable(name)
+        return spark.table(name)
+    folder = _new_version(spark, name)
+    df.write.parquet(folder)
+    written = spark.read.parquet(folder)
+    if not allow_empty and written.isEmpty():
+        raise ValueError(f"no rows for {name}; the table is left as it was")
+    stored = written.schema
+    if spark.catalog.tableExists(name) and spark.table(name).schema == stored:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=folder, source="parquet", schema=stored)
     return spark.table(name)
 
 
@@ -89,7 +124,7 @@ def evolve_table(spark: SparkSession, name: str, incoming: DataFrame) -> list[st
     conflicts = [
         f"{f.name}: table {existing[f.name.lower()].dataType.simpleString()}, batch {f.dataType.simpleString()}"
         for f in incoming.schema.fields
-        if f.name.lower() in existing and existing[f.name.lower()].dataType != f.dataType
+        if f.name.lower() in existing and existing[f.name.lower()].dataType.simpleString() != f.dataType.simpleString()
     ]
     if conflicts:
         raise SchemaConflict("type conflicts, nothing written: " + "; ".join(conflicts))

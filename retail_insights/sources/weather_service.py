@@ -17,6 +17,7 @@ again.
 from __future__ import annotations
 
 import time
+import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -47,7 +48,10 @@ def request_with_retries(fetch: Fetch, url: str, timeout: float, retries: int, b
     for attempt in range(retries + 1):
         try:
             return fetch(url, timeout)
-        except Exception:
+        except Exception as error:
+            # A wrong key or unknown address stays wrong; busy and failing servers may recover
+            if isinstance(error, urllib.error.HTTPError) and error.code != 429 and error.code < 500:
+                return None
             if attempt < retries:
                 time.sleep(backoff * (2**attempt))
     return None

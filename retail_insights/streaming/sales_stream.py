@@ -270,7 +270,8 @@ def daily_sales_stream(
     """Daily lines and amount, each day emitted once after its lateness limit.
 
     A line with a valid order date counts for its day when it was loaded
-    before the day's start plus ``1 + max_delay_days`` days; later lines go to
+    before the day's start plus ``1 + max_delay_days`` days and the day is not
+    written yet; other lines go to
     the late-lines table with their delay in days. Each micro-batch stores
     per-day partial sums of its on-time lines, then advances the watermark
     (the latest ``loaded_at`` seen; files arrive in load order) and writes
@@ -284,7 +285,11 @@ def daily_sales_stream(
     def process(batch: DataFrame, batch_id: int) -> None:
         dated = batch.withColumn("order_day", strict_date("order_date")).where(F.col("order_day").isNotNull())
         dated = dated.withColumn("close_at", _close_at(F.col("order_day"), max_delay_days))
-        on_time = F.col("loaded_at") < F.col("close_at")
+        # A day already written stays as it is: lines of a file that comes out of load order are late too
+        written = read_batches(spark, paths.daily).where(F.col("batch_id").cast("string") != str(batch_id))
+        written = written.select("order_day").distinct().withColumn("_written", F.lit(True))
+        dated = dated.join(written, "order_day", "left")
+        on_time = (F.col("loaded_at") < F.col("close_at")) & F.col("_written").isNull()
         late = dated.where(~on_time).select(
             *SALES_COLUMNS, "file_name", "loaded_at",
             F.datediff(F.to_date("loaded_at"), F.col("order_day")).alias("delay_days"),

@@ -48,7 +48,7 @@ def py_whole(s):
         return None
     with localcontext() as ctx:
         ctx.prec = 100
-        v = int(d.quantize(Decimal("0.000000001"), rounding="ROUND_HALF_UP"))
+        v = int(d)
     return v if -(2**31) <= v < 2**31 else None
 
 
