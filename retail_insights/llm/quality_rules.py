@@ -101,7 +101,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, trees: int = 12, depth: in
     names = list(columns)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     # A small table that the fits below read many times
-    rows = sample.select("label", *[c.alias(n) for n, c in columns.items()]).coalesce(4).checkpoint()
+    rows = sample.select("label", *[c.alias(n) for n, c in columns.items()]).repartition(4).checkpoint()
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(rows)
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=5, seed=7).fit(vectors)
     rules = tree_rules(forest, names)
