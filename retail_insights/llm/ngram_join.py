@@ -260,11 +260,15 @@ def prefix_tree_pairs(
             # Rows that end at this node come first in its range
             whole = np.flatnonzero(length == level + 1)
             stop = head + np.searchsorted(whole, below) - np.searchsorted(whole, head)
-            for p, a, b, common in zip(probe, np.maximum(head, probe + 1), stop, overlap):
-                others = np.arange(a, b)
-                enough = common + np.maximum(rest[p], rest[a:b]) >= share * (size[p] + size[a:b]) - 1e-6
-                others = others[enough & (family[a:b] != family[p])]
-                pairs += [(int(order[p]), int(order[o]), bool(rest[p] == rest[o] == 0)) for o in others]
+            first = np.maximum(head, probe + 1)
+            ending = np.flatnonzero(stop > first)
+            count = (stop - first)[ending]
+            one, common = np.repeat(probe[ending], count), np.repeat(overlap[ending], count)
+            two = np.repeat(first[ending] - (count.cumsum() - count), count) + np.arange(count.sum())
+            enough = common + np.maximum(rest[one], rest[two]) >= share * (size[one] + size[two]) - 1e-6
+            near = enough & (family[one] != family[two])
+            one, two = one[near], two[near]
+            pairs += zip(order[one].tolist(), order[two].tolist(), ((rest[one] == 0) & (rest[two] == 0)).tolist())
             level += 1
             nodes = np.flatnonzero(shared <= level)
             a, b = np.searchsorted(nodes, stop), np.searchsorted(nodes, below)
