@@ -121,7 +121,7 @@ def conversation_digests(turns: DataFrame, tokenizer_dir: str | None = None, nam
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = vocabulary(tokenizer_path(name, tokenizer_dir))
-        markers = np.array(reserved_ids(bpe))
+        first_marker = min(reserved_ids(bpe))
         current, done = None, []
 
         def close() -> None:
@@ -142,7 +142,7 @@ def conversation_digests(turns: DataFrame, tokenizer_dir: str | None = None, nam
                 if current is None or conv != current[0]:
                     close()
                     current = [conv, 0, hashlib.sha256(), 0, hashlib.sha256(), 0]
-                _, middle, end = np.flatnonzero(np.isin(ids, markers))
+                _, middle, end = np.flatnonzero(ids >= first_marker)
                 written = [bpe.decode(ids[a:b].tolist()) for a, b in ((1, middle), (middle + 1, end))]
                 loss = unescape(bpe.decode(ids[mask].tolist()))
                 current[1] += 1
