@@ -13,13 +13,13 @@ there is nothing to learn from.
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ from retail_insights.llm.tables import documents, fold, slices
 DOCS_PER_LANGUAGE = 1000
 LONGEST_GRAM = 4
 REMEMBERED = 300_000
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 # ASCII characters that separate words
 _APART = bytes(32 if b < 128 and not chr(b).isalpha() else b for b in range(256))
 
