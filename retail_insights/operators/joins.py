@@ -1,14 +1,13 @@
 """Joining users to their sales lines.
 
 Sales lines are by far the largest input and are skewed: one customer can hold
-a tenth of all lines or more. A plain ``users LEFT JOIN sales`` is a sort-merge
-join whose right side (sales) Spark's adaptive execution cannot split, so the
-hot customer's lines would all land in one task. Instead the join is written
-as two parts that each scale:
-
-* ``users INNER JOIN sales`` - adaptive execution may split a skewed sales
-  partition into several tasks (inner joins can split either side), or
-  broadcast the users side when it is measured to be small;
+a tenth of all lines or more. A plain ``users LEFT JOIN sales`` would put that
+customer's lines in one task. Instead the join is written as two parts that
+each scale:
+
+* ``users INNER JOIN sales`` - customers with more lines than an even share of
+  a task are counted first; their lines are dealt over several tasks by a hash
+  of the line, and their user record is copied to each of these;
 * ``users LEFT ANTI JOIN (distinct sales keys)`` - the users without any line.
   The distinct keys are pre-aggregated on the map side, so the hot customer
   sends one row per task.
@@ -20,18 +19,48 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.parsing import customer_key
 
 KEY = "_customer_key"
+PIECE = "_piece"
 
 
 def with_customer_key(sales: DataFrame, name: str = KEY) -> DataFrame:
     return sales.withColumn(name, customer_key(F.col("customer_id")))
 
 
+def hot_customers(keyed: DataFrame) -> dict[int, int]:
+    """Customers with more lines than an even share of a task, with the pieces to cut them into.
+
+    They are fewer than the shuffle partitions. Pieces are a quarter of a share, so that tasks
+    that get several of them stay even. Runs one job that reads the customer column alone.
+    """
+    partitions = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = keyed.count()
+    counts = keyed.where(F.col(KEY).isNotNull()).groupBy(KEY).count()
+    hot = counts.where(F.col("count") * partitions > total).collect()
+    return {r[KEY]: 4 * -(-r["count"] * partitions // total) for r in hot}
+
+
+def users_join_sales(users: DataFrame, keyed: DataFrame, sale_columns: Sequence[str]) -> DataFrame:
+    """Inner join of users (one row per id) and lines with a customer key, hot customers spread."""
+    lines = keyed.where(F.col(KEY).isNotNull())
+    hot = hot_customers(keyed)
+    if not hot:
+        return users.join(lines, F.col("id") == F.col(KEY))
+    known = F.create_map(*[F.lit(x).cast(t) for key, n in hot.items() for x, t in ((key, "bigint"), (n, "int"))])
+
+    def pieces(key: str) -> Column:
+        return F.coalesce(F.try_element_at(known, F.col(key).cast("bigint")), F.lit(1))
+
+    copies = users.withColumn(PIECE, F.explode(F.sequence(F.lit(0), pieces("id") - 1))).withColumnRenamed("id", KEY)
+    dealt = lines.withColumn(PIECE, F.pmod(F.xxhash64(*sale_columns), pieces(KEY)).cast("int"))
+    return copies.join(dealt, [KEY, PIECE]).withColumn("id", F.col(KEY))
+
+
 def users_left_join_sales(
     users: DataFrame, sales: DataFrame, user_columns: Sequence[str], sale_columns: Sequence[str]
 ) -> DataFrame:
@@ -46,8 +75,7 @@ def users_left_join_sales(
     # plans identical, so Spark computes the user side once and reuses it.
     user_side = user_side.where(F.col("id").isNotNull())
     keyed = with_customer_key(sales).select(KEY, *sale_columns)
-    matched = user_side.join(keyed.where(F.col(KEY).isNotNull()), F.col("id") == F.col(KEY), "inner")
-    matched = matched.select(*user_columns, *sale_columns)
+    matched = users_join_sales(user_side, keyed, sale_columns).select(*user_columns, *sale_columns)
     sale_types = dict(sales.select(*sale_columns).dtypes)
     keys = keyed.where(F.col(KEY).isNotNull()).select(KEY).distinct()
     lonely = user_side.join(keys, F.col("id") == F.col(KEY), "left_anti").select(

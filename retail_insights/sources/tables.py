@@ -1,8 +1,8 @@
 """Readers for the raw tables kept as Parquet in one folder.
 
 The folder holds ``order_rows`` (classic sales export lines), ``order_rows_ext``
-(newer layout), ``user_profiles`` (profile-service records) and
-``weather_replies`` (weather-service replies), one ``<name>.parquet`` each.
+(newer layout), ``user_profiles`` (profile-service records), ``weather_replies``
+(weather-service replies) and ``products`` (the catalogue), one ``<name>.parquet`` each.
 Parquet lets Spark prune columns and push filters into the scan, so the
 readers select nothing themselves.
 """
@@ -15,6 +15,7 @@ ORDER_ROWS = "order_rows"
 ORDER_ROWS_EXT = "order_rows_ext"
 USER_PROFILES = "user_profiles"
 WEATHER_REPLIES = "weather_replies"
+PRODUCTS = "products"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,3 +36,7 @@ def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, WEATHER_REPLIES)
+
+
+def products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, PRODUCTS)

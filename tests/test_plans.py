@@ -76,10 +76,8 @@ def test_no_join_is_forced_to_broadcast(spark, folder):
         assert "strategy=broadcast" not in out.getvalue()
 
 
-def test_hot_customer_is_split_across_tasks(spark):
-    """With broadcasts off, adaptive execution splits the partition of a customer holding 30% of lines."""
-    import datetime
-
+def test_hot_customer_is_split_across_tasks(spark, tmp_path):
+    """A customer with 30% of the lines is spread over tasks, with stored users fetched several times."""
     from pyspark.sql import functions as F
 
     from retail_insights.operators.joins import users_left_join_sales
@@ -89,9 +87,6 @@ def test_hot_customer_is_split_across_tasks(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
         "spark.sql.shuffle.partitions": "16",
     }
     before = {k: spark.conf.get(k, None) for k in settings}
@@ -99,16 +94,19 @@ def test_hot_customer_is_split_across_tasks(spark):
         for k, v in settings.items():
             spark.conf.set(k, v)
         hot = F.when(F.col("id") % 10 < 3, F.lit("1")).otherwise((F.col("id") % 2000).cast("string"))
-        sales = spark.range(200000).select(hot.alias("customer_id"), F.col("id").cast("string").alias("order_id"))
-        stamp = F.lit(datetime.datetime(2024, 1, 1)).cast("timestamp_ntz")
-        users = spark.range(1, 2000).select("id", F.col("id").cast("string").alias("name"), stamp.alias("fetched_at"))
+        spark.range(200000).select(hot.alias("customer_id"), F.col("id").cast("string").alias("order_id")).write.parquet(
+            f"{tmp_path}/sales"
+        )
+        stamp = F.timestamp_add("DAY", F.col("id") % 3, F.lit("2024-01-01 00:00:00").cast("timestamp_ntz"))
+        spark.range(6000).select(
+            F.expr("id div 3 + 1").alias("id"), F.col("id").cast("string").alias("name"), stamp.alias("fetched_at")
+        ).write.parquet(f"{tmp_path}/users")
+        users, sales = spark.read.parquet(f"{tmp_path}/users"), spark.read.parquet(f"{tmp_path}/sales")
         joined = users_left_join_sales(current_users(users, "name"), sales, ["id", "name"], ["customer_id", "order_id"])
-        rows = joined.collect()
-        assert sum(1 for r in rows if r["id"] == 1) == 60000
-        out = io.StringIO()
-        with contextlib.redirect_stdout(out):
-            joined.explain()
-        assert "SortMergeJoin(skew=true)" in out.getvalue()
+        tasks = joined.groupBy("id", F.spark_partition_id().alias("task")).count().collect()
+        assert sum(r["count"] for r in tasks if r["id"] == 1) == 60000
+        assert max(r["count"] for r in tasks if r["id"] == 1) < 20000
+        assert {r["name"] for r in joined.where("id = 1").select("name").distinct().collect()} == {"2"}
     finally:
         for k, v in before.items():
             if v is None:
