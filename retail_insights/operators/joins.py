@@ -13,11 +13,15 @@ each scale:
   sends one row per task.
 
 The union of both is exactly the left outer join.
+
+``spread_join`` does the same for any lookup table: users share locations, and
+the users without coordinates all share one empty key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,11 +36,11 @@ def with_customer_key(sales: DataFrame, name: str = KEY) -> DataFrame:
     return sales.withColumn(name, customer_key(F.col("customer_id")))
 
 
-def hot_customers(keyed: DataFrame) -> dict[int, int]:
-    """Customers with more lines than an even share of a task, with the pieces to cut them into.
+def hot_keys(keyed: DataFrame) -> dict[int, int]:
+    """Keys with more rows than an even share of a task, with the pieces to cut them into.
 
     They are fewer than the shuffle partitions. Pieces are a quarter of a share, so that tasks
-    that get several of them stay even. Runs one job that reads the customer column alone.
+    that get several of them stay even. Runs jobs that read the key column alone.
     """
     partitions = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     total = keyed.count()
@@ -45,19 +49,39 @@ def hot_customers(keyed: DataFrame) -> dict[int, int]:
     return {r[KEY]: 4 * -(-r["count"] * partitions // total) for r in hot}
 
 
+def _pieces(hot: dict[int, int], key: Column) -> Column:
+    """How many pieces the rows of ``key`` are cut into."""
+    if not hot:
+        return F.lit(1)
+    known = F.create_map(*[F.lit(x).cast(t) for k, n in hot.items() for x, t in ((k, "bigint"), (n, "int"))])
+    return F.coalesce(F.try_element_at(known, key.cast("bigint")), F.lit(1))
+
+
+def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], deal_by: Sequence[str], how: str = "left") -> DataFrame:
+    """``rows`` joined to ``lookup``, which has one row per value of ``keys``, in even tasks.
+
+    Rows of a hot key are dealt over several tasks by a hash of ``deal_by``, and its lookup row is
+    copied to each. Rows with a NULL key match nothing and are dealt freely.
+    """
+    has_key = reduce(Column.__and__, [F.col(k).isNotNull() for k in keys])
+    place = F.xxhash64(*keys)
+    hot = hot_keys(rows.where(has_key).select(place.alias(KEY)))
+    deal = F.xxhash64(*deal_by)
+    dealt = rows.withColumn(PIECE, F.when(has_key, F.pmod(deal, _pieces(hot, place))).otherwise(deal))
+    last = (_pieces(hot, place) - 1).cast("bigint")
+    copies = lookup.withColumn(PIECE, F.explode(F.sequence(F.lit(0).cast("bigint"), last)))
+    return dealt.join(copies, [*keys, PIECE], how).drop(PIECE)
+
+
 def users_join_sales(users: DataFrame, keyed: DataFrame, sale_columns: Sequence[str]) -> DataFrame:
     """Inner join of users (one row per id) and lines with a customer key, hot customers spread."""
     lines = keyed.where(F.col(KEY).isNotNull())
-    hot = hot_customers(keyed)
+    hot = hot_keys(keyed)
     if not hot:
         return users.join(lines, F.col("id") == F.col(KEY))
-    known = F.create_map(*[F.lit(x).cast(t) for key, n in hot.items() for x, t in ((key, "bigint"), (n, "int"))])
-
-    def pieces(key: str) -> Column:
-        return F.coalesce(F.try_element_at(known, F.col(key).cast("bigint")), F.lit(1))
-
-    copies = users.withColumn(PIECE, F.explode(F.sequence(F.lit(0), pieces("id") - 1))).withColumnRenamed("id", KEY)
-    dealt = lines.withColumn(PIECE, F.pmod(F.xxhash64(*sale_columns), pieces(KEY)).cast("int"))
+    last = _pieces(hot, F.col("id")) - 1
+    copies = users.withColumn(PIECE, F.explode(F.sequence(F.lit(0), last))).withColumnRenamed("id", KEY)
+    dealt = lines.withColumn(PIECE, F.pmod(F.xxhash64(*sale_columns), _pieces(hot, F.col(KEY))).cast("int"))
     return copies.join(dealt, [KEY, PIECE]).withColumn("id", F.col(KEY))
 
 

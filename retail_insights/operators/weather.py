@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import OTHER
 from ..functions.weather import condition_label, coordinate
+from .joins import spread_join
 from .latest import latest_per_key
 from .users import GEO_LAT, GEO_LNG, user_location
 
@@ -51,7 +52,7 @@ def label_users(users: DataFrame, labels: DataFrame, lat: str = GEO_LAT, lng: st
     holds one row per user, so the result does too.
     """
     labels = labels.withColumnsRenamed({"lat": "loc_lat", "lon": "loc_lon"})
-    joined = user_location(users, lat, lng).join(labels, ["loc_lat", "loc_lon"], "left")
+    joined = spread_join(user_location(users, lat, lng), labels, ["loc_lat", "loc_lon"], ["id"])
     return joined.withColumn("Weather", F.coalesce(F.col("Weather"), F.lit(OTHER))).drop("loc_lat", "loc_lon")
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.weather import coordinate
-from ..operators.joins import users_left_join_sales
+from ..operators.joins import spread_join, users_left_join_sales
 from ..operators.latest import latest_per_key
 from ..operators.users import current_users, user_location
 from ..operators.weather import latest_replies
@@ -121,7 +121,7 @@ def user_sales_view(users: DataFrame, sales: DataFrame, weather: DataFrame) -> D
     replies = weather.select(
         F.col("lat").alias("loc_lat"), F.col("lon").alias("loc_lon"), "coord", "weather", "main"
     )
-    users_w = located.join(replies, ["loc_lat", "loc_lon"], "left").drop("loc_lat", "loc_lon")
+    users_w = spread_join(located, replies, ["loc_lat", "loc_lon"], ["id"]).drop("loc_lat", "loc_lon")
     user_cols = [*USER_COLUMNS, "coord", "weather", "main"]
     return users_left_join_sales(users_w, sales, user_cols, SALE_COLUMNS)
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..functions.parsing import customer_key, mean_cents, money, money_total, order_year_month
 from ..functions.text import location_key as location_key_expr
 from ..functions.weather import condition_label, coordinate, primary_condition
-from ..operators.joins import users_left_join_sales
+from ..operators.joins import spread_join, users_left_join_sales
 from ..operators.users import current_users, user_location
 from ..operators.weather import latest_replies, users_with_weather_label
 from ..sources import tables
@@ -56,7 +56,7 @@ def join_weather(user_profiles: DataFrame, sales: DataFrame, weather_replies: Da
     replies = latest_replies(weather_replies).select(
         F.col("lat").alias("loc_lat"), F.col("lon").alias("loc_lon"), "coord", "weather", "main"
     )
-    users = users.join(replies, ["loc_lat", "loc_lon"], "left").select("id", "coord", "weather", "main")
+    users = spread_join(users, replies, ["loc_lat", "loc_lon"], ["id"]).select("id", "coord", "weather", "main")
     joined = users_left_join_sales(
         users, sales, ["id", "coord", "weather", "main"], ["order_id", "product_id", "price"]
     )
@@ -165,10 +165,10 @@ def locations_without_weather(user_profiles: DataFrame, weather_replies: DataFra
     replied = weather_replies.select(
         coordinate(F.col("req_lat")).alias("loc_lat"), coordinate(F.col("req_lon")).alias("loc_lon")
     ).distinct()
-    missing = users.join(replied, ["loc_lat", "loc_lon"], "left_anti")
-    return missing.groupBy(F.col("loc_lat").alias("lat"), F.col("loc_lon").alias("lon")).agg(
-        F.count_distinct("id").alias("users")
-    )
+    # There is one row per user, so counting needs no distinct ids and shrinks shared locations first
+    places = users.groupBy("loc_lat", "loc_lon").agg(F.count("id").alias("users"))
+    missing = places.join(replied, ["loc_lat", "loc_lon"], "left_anti")
+    return missing.select(F.col("loc_lat").alias("lat"), F.col("loc_lon").alias("lon"), "users")
 
 
 LOCATIONS_WITHOUT_WEATHER_SQL = f"""
@@ -183,9 +183,12 @@ GROUP BY lat, lon
 
 
 def location_key_mismatches(user_profiles: DataFrame, weather_replies: DataFrame) -> DataFrame:
-    """Users whose location meets a reply as decimals but not as joined text."""
+    """Users whose location meets a reply as decimals but not as joined text.
+
+    Each distinct location text is judged once, then given back to its users.
+    """
     users = _located_users(user_profiles).where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
-    users = users.withColumns(
+    places = users.select("lat", "lng").distinct().withColumns(
         {
             "loc_lat": coordinate(F.col("lat")),
             "loc_lon": coordinate(F.col("lng")),
@@ -196,8 +199,9 @@ def location_key_mismatches(user_profiles: DataFrame, weather_replies: DataFrame
         coordinate(F.col("req_lat")).alias("loc_lat"), coordinate(F.col("req_lon")).alias("loc_lon")
     ).distinct()
     textual = weather_replies.select(location_key_expr(F.col("req_lat"), F.col("req_lon")).alias("text_key")).distinct()
-    matched = users.join(numeric, ["loc_lat", "loc_lon"], "left_semi")
-    return matched.join(textual, "text_key", "left_anti").select("id", "lat", "lng")
+    matched = places.join(numeric, ["loc_lat", "loc_lon"], "left_semi")
+    odd = matched.join(textual, "text_key", "left_anti").select("lat", "lng")
+    return spread_join(users, odd, ["lat", "lng"], ["id"], "inner").select("id", "lat", "lng")
 
 
 LOCATION_KEY_MISMATCHES_SQL = f"""

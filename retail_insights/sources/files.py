@@ -16,7 +16,8 @@ from .schemas import SALES_TEXT_SCHEMA, USER_SCHEMA
 # needed and quotes inside fields doubled. White space is data, not padding.
 # An empty unquoted field is NULL while a quoted empty field ("") is the empty
 # text: the NULL marker is set to a character that never occurs in text, so the
-# reader does not also turn "" into NULL.
+# reader does not also turn "" into NULL. A quoted field may span lines, so each
+# file is read from its start by one task; a delivery is many files.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -24,6 +25,7 @@ CSV_OPTIONS = {
     "nullValue": "\u0000",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "multiLine": "true",
     "mode": "PERMISSIVE",
 }
 

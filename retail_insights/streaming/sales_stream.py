@@ -26,15 +26,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.parsing import customer_key, money, strict_date
+from ..functions.parsing import customer_key, money, num, strict_date
+from ..operators.joins import spread_join
 from ..sources.files import CSV_OPTIONS
 from ..sources.schemas import SALES_COLUMNS, SALES_TEXT_SCHEMA
 
 
-
 def file_name_below(path: Column, levels: int = 2) -> Column:
-    """The last ``levels`` parts of a file path, e.g. 'incoming/sales_20240101_a_00.csv'."""
-    return F.concat_ws("/", F.slice(F.split(path, "/"), -levels, levels))
+    """The last ``levels`` parts of a file's URL as plain text, e.g. 'incoming/sales_20240101_a_00.csv'."""
+    encoded = F.concat_ws("/", F.slice(F.split(path, "/"), -levels, levels))
+    # In the path of a URL, unlike in its query, '+' stands for itself
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
 def utc_wall_clock(instant: Column) -> Column:
@@ -283,6 +285,13 @@ def daily_sales_stream(
     stream = read_sales_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # three tables are written from it
+        try:
+            store(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def store(batch: DataFrame, batch_id: int) -> None:
         dated = batch.withColumn("order_day", strict_date("order_date")).where(F.col("order_day").isNotNull())
         dated = dated.withColumn("close_at", _close_at(F.col("order_day"), max_delay_days))
         # A day already written stays as it is: lines of a file that comes out of load order are late too
@@ -329,7 +338,7 @@ def late_lines(spark: SparkSession, paths: DailyPaths) -> DataFrame:
 def enrich_sales_stream(
     spark: SparkSession,
     landing_dir: str,
-    labelled_users: DataFrame,
+    user_table: str,
     table_path: str,
     checkpoint: str,
     available_now: bool = True,
@@ -337,18 +346,26 @@ def enrich_sales_stream(
 ):
     """Append arriving lines of known customers, enriched with profile and weather, to usersales.
 
-    ``labelled_users`` holds one row per user: id, name, city and the
-    ``Weather`` label at the user's location (from the stored user and
-    weather tables). Each micro-batch is joined to it as an ordinary
-    DataFrame, so adaptive execution can split a hot customer's lines.
+    ``user_table`` names a catalog table with one row per user: id, name, city
+    and the ``Weather`` label at the user's location. Every micro-batch reads
+    it anew, so users stored between two batches count from the next one on.
+    A hot customer's lines are dealt over several tasks.
     """
-    from ..functions.parsing import num
-
     stream = read_sales_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger)
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.withColumn("ckey", customer_key("customer_id")).where(F.col("ckey").isNotNull())
-        joined = keyed.join(labelled_users, keyed.ckey == labelled_users.id, "inner")
+        batch = batch.persist()  # finding hot customers reads it as well
+        try:
+            store(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        session.catalog.refreshTable(user_table)
+        users = session.table(user_table).select("id", "name", "city", "Weather")
+        keyed = batch.withColumn("id", customer_key("customer_id"))
+        joined = spread_join(keyed, users, ["id"], SALES_COLUMNS, "inner")
         out = joined.select(
             "id", "name", "city", "order_id", "product_id",
             num("quantity").alias("quantity"), num("price").alias("price"), "order_date", "Weather",

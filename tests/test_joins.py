@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from retail_insights.functions.parsing import customer_key
-from retail_insights.operators.joins import users_left_join_sales
+from retail_insights.operators.joins import spread_join, users_left_join_sales
 from retail_insights.operators.latest import latest_per_key
 
 from .sql_compare import rows
@@ -37,3 +37,26 @@ def test_latest_per_key_with_expression_keys(spark):
     df = spark.createDataFrame([("1.50", 1), ("1.5", 2), ("2", 3)], "lat string, n int")
     out = latest_per_key(df, [F.col("lat").cast("decimal(9,4)")], "n", key_names=["k"])
     assert {float(r["k"]): r["n"] for r in out.collect()} == {1.5: 2, 2.0: 3}
+
+
+def test_hot_and_missing_keys_are_dealt_over_tasks(spark):
+    """Half of the users share a place and a quarter have none; no task gets all of either."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        place = F.when(F.col("id") % 4 < 2, F.lit(7)).when(F.col("id") % 4 == 2, F.col("id"))
+        users = spark.range(20000).withColumn("place", place.cast("bigint"))
+        labels = spark.createDataFrame([(7, "Rain"), (2, "Snow")], "place long, label string")
+        joined = spread_join(users, labels, ["place"], ["id"])
+        tasks = joined.groupBy("label", "place", F.spark_partition_id().alias("task")).count().collect()
+        rain = [r["count"] for r in tasks if r["label"] == "Rain"]
+        none = [r["count"] for r in tasks if r["place"] is None]
+        assert sum(rain) == 10000 and max(rain) < 5000
+        assert sum(none) == 5000 and max(none) < 2500
+        assert sum(r["count"] for r in tasks) == 20000 and sum(r["count"] for r in tasks if r["label"] == "Snow") == 1
+        assert spread_join(users, labels, ["place"], ["id"], "inner").count() == 10001
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

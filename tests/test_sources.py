@@ -25,6 +25,17 @@ def test_csv_keeps_text_exactly(spark, scratch):
     ]
 
 
+def test_csv_fields_may_span_lines(spark, scratch):
+    path = os.path.join(scratch, "sales.csv")
+    with open(path, "w", newline="") as out:
+        out.write("order_id,customer_id,product_id,quantity,price,order_date\n")
+        out.write('1,2,"two\nlines",1,"a\r\n,b",2021-03-04\n2,3,4,5,6,\n')
+    assert sorted(tuple(r) for r in read_sales_csv(spark, path).collect()) == [
+        ("1", "2", "two\nlines", "1", "a\r\n,b", "2021-03-04"),
+        ("2", "3", "4", "5", "6", None),
+    ]
+
+
 def test_csv_with_another_layout_fails_instead_of_shifting(spark, scratch):
     path = os.path.join(scratch, "v2.csv")
     with open(path, "w") as out:

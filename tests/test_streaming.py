@@ -4,6 +4,7 @@ import calendar
 import datetime
 import os
 
+from retail_insights.sources.catalog import ensure_database, save_table
 from retail_insights.streaming import sales_stream as ss
 
 HEADER = "order_id,customer_id,product_id,quantity,price,order_date"
@@ -83,3 +84,31 @@ def test_daily_sales_close_days_and_side_output_late_lines(spark, scratch):
     ss.finish_daily_sales(spark, paths)
     closed = {r["order_day"]: (r["lines"], r["sales_amount"]) for r in ss.daily_sales(spark, paths).collect()}
     assert closed[datetime.date(2024, 1, 5)] == (1, 8.0) and len(closed) == 3
+
+
+def test_file_names_come_back_as_written(spark, scratch):
+    landing, table, ckpt = (os.path.join(scratch, p) for p in ("landing", "table", "ckpt"))
+    names = ["day 1+2.csv", "100%25.csv", "für.csv"]
+    for name in names:
+        deliver(landing, name, ["1,1,1,1,1.00,2024-01-01"], D1)
+    ss.ingest_sales_files(spark, landing, table, ckpt)
+    got = {r["file_name"] for r in spark.read.parquet(table).collect()}
+    assert got == {f"incoming/{name}" for name in names}
+
+
+def test_enrichment_reads_users_stored_between_batches(spark, scratch):
+    landing, out, ckpt = (os.path.join(scratch, p) for p in ("landing", "out", "ckpt"))
+    ensure_database(spark, "enrich_test", os.path.join(scratch, "db"))
+    table = "enrich_test.labelled"
+
+    def store_users(rows):
+        save_table(spark.createDataFrame(rows, "id long, name string, city string, Weather string"), table)
+
+    store_users([(1, "Ana", "X", "Rain")])
+    deliver(landing, "s1.csv", ["1,1,5,2,1.25,2024-01-01", "2,2,5,1,1.00,2024-01-01", "3,,5,1,1.00,2024-01-01"], D1)
+    ss.enrich_sales_stream(spark, landing, table, out, ckpt)
+    store_users([(1, "Ana", "Y", "Clear"), (2, "Bo", "Z", "Snow")])
+    deliver(landing, "s2.csv", ["4,1,5,1,3.00,2024-01-02", "5, 2,5,1,x,2024-01-02"], D2)
+    ss.enrich_sales_stream(spark, landing, table, out, ckpt)
+    got = sorted((r["order_id"], r["id"], r["city"], r["Weather"], r["price"]) for r in ss.enriched_sales(spark, out).collect())
+    assert got == [("1", 1, "X", "Rain", 1.25), ("4", 1, "Y", "Clear", 3.0), ("5", 2, "Z", "Snow", None)]
