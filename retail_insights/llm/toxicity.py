@@ -6,7 +6,7 @@ their risk that the toxic ones among them cause, by the class prior; where that
 negative risk would fall below zero, the step goes the other way, which keeps a flexible model from
 fitting noise. The classifier is a sparse logistic model over the words of a text, in numpy.
 
-It is fitted on at most about ``MOST_POSITIVE`` toxic and ``MOST_UNLABELLED`` other texts, chosen by
+It is fitted on at most ``MOST_POSITIVE`` toxic and about ``MOST_UNLABELLED`` other texts, chosen by
 a hash of the id. Every text is scored whole.
 
 Odd rows: null and empty texts have no words and get the score of the bias alone. Without any toxic
@@ -102,10 +102,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, prior: float | None = Non
     total = docs.count()
     if not toxic:
         return fit_pu([], [], 0)
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    confirmed = labels.where(F.col("toxic") == 1).select("doc_id").where(place < 1_000_000 * min(1.0, MOST_POSITIVE / toxic))
-    confirmed = confirmed.distinct().withColumn("toxic", F.lit(True))
-    rows = docs.select("doc_id", "text").join(confirmed, "doc_id", "left")
+    confirmed = labels.where(F.col("toxic") == 1).select("doc_id").distinct()
+    confirmed = confirmed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_POSITIVE).withColumn("toxic", F.lit(True))
+    # At most MOST_POSITIVE ids are sent to every task, so that no text is shuffled
+    rows = docs.select("doc_id", "text").join(F.broadcast(confirmed), "doc_id", "left")
     other = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_000)) < 1_000_000 * min(1.0, MOST_UNLABELLED / total)
     sample = rows.where(F.col("toxic") | other).select(F.coalesce("toxic", F.lit(False)).alias("toxic"), "text")
     table = sample.mapInArrow(keys, "toxic boolean, words array<bigint>").toArrow()
