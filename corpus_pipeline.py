@@ -8,8 +8,8 @@ Each stage reads what the stage before wrote, so a lost executor costs at most o
 4. keep one document of each group of near copies, the one with the smallest id,
 5. pack what is left into sequences of 2048 tokens.
 
-Odd rows: a null text counts as empty; it has no language and leaves in the second stage. Rows
-without an id stay until they are packed. Extra columns are carried along.
+Odd rows: a null text counts as empty; it has no language and leaves in the second stage, as does a
+text without a letter. Rows without an id stay until they are packed. Extra columns are carried along.
 """
 
 from __future__ import annotations
@@ -34,7 +34,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    model = spark.sparkContext.broadcast(train_language_model(docs))
+    """Where no document tells its language, every text with a letter stays, without a language."""
+    learned = train_language_model(docs)
+    if not learned.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    model = spark.sparkContext.broadcast(learned)
     found = docs.withColumn("_found", predict_language(F.col("text"), model)).where(F.col("_found.lang") != "und")
     return found.withColumn("lang", F.coalesce("lang", F.col("_found.lang"))).drop("_found")
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from retail_insights.llm import (
     byte_bpe,
     chat_format,
@@ -159,6 +160,13 @@ def test_languages_of_held_out_texts(spark):
     assert language_id.train_language_model(docs.limit(0)).predict("text") == ("und", 0.0)
 
 
+def test_documents_without_any_known_language_stay(spark):
+    values = ["some words", "字", "é1", None, "", "12 !?"]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(values)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert [tuple(r) for r in kept.orderBy("doc_id").collect()] == [(i, values[i], None) for i in range(3)]
+
+
 def test_toxicity_from_positive_and_unlabelled_texts(spark):
     rng = random.Random(8)
     plain = [f"w{c}" for c in "abcdefghijklmnopqrstuvwxyz"]
