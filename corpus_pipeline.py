@@ -34,7 +34,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Where no document tells its language, every text with a letter stays, without a language."""
+    """A language that a document already has stays; a predicted one only fills a gap.
+
+    Where no document tells its language there is nothing to predict from: every text with a letter
+    stays, without a language.
+    """
     learned = train_language_model(docs)
     if not learned.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))

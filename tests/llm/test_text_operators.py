@@ -167,6 +167,14 @@ def test_documents_without_any_known_language_stay(spark):
     assert [tuple(r) for r in kept.orderBy("doc_id").collect()] == [(i, values[i], None) for i in range(3)]
 
 
+def test_a_given_language_stays_and_a_missing_one_is_filled_in(spark):
+    rows = [(i, *[("bak lor mip", "xx"), ("whi zeg tus", "yy")][i % 2]) for i in range(20)]
+    rows += [(20, "bak lor mip", "yy"), (21, "bak lor mip", None), (22, "12 !?", "xx")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").where("doc_id >= 20").orderBy("doc_id")
+    assert [(r["doc_id"], r["lang"]) for r in kept.collect()] == [(20, "yy"), (21, "xx")]
+
+
 def test_toxicity_from_positive_and_unlabelled_texts(spark):
     rng = random.Random(8)
     plain = [f"w{c}" for c in "abcdefghijklmnopqrstuvwxyz"]
