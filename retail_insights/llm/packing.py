@@ -8,7 +8,8 @@ part of one sequence more than packing all at once.
 Method: documents first go to the fullest bin with room. Then a local search works on the bins
 that are not full: it moves a document, exchanges one for one or two for one between the emptiest
 bin and a fuller one whenever that raises the sum of squared fills, until the emptiest bin is empty
-or no exchange helps. It ends early when no fewer bins could hold the tokens.
+or no exchange helps. A bin that could not be emptied is tried again after others have changed. The
+search ends early when no fewer bins could hold the tokens.
 
 Odd rows: a null or blank text is the separator alone. Repeated ids are packed like other rows.
 """
@@ -20,6 +21,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -93,6 +95,34 @@ def _first_bins(lengths: np.ndarray, size: int) -> list[list[int]]:
     return bins
 
 
+def _gives(items: list[int], lengths: np.ndarray) -> dict[int, tuple[int, ...]]:
+    """One or two of the items for each total length that they can have."""
+    same: dict[int, list[int]] = {}
+    for item in items:
+        same.setdefault(int(lengths[item]), []).append(item)
+    pairs = combinations([item for alike in same.values() for item in alike[:2]], 2)
+    return {int(lengths[i] + lengths[j]): (i, j) for i, j in pairs} | {length: (alike[0],) for length, alike in same.items()}
+
+
+def _best_exchange(source: int, bins: list[list[int]], home: np.ndarray, fills: np.ndarray, lengths: np.ndarray, size: int):
+    """What leaves the source, the bin it goes to and what comes back; None if nothing raises the sum of squares."""
+    gives = _gives(bins[source], lengths)
+    totals = np.array(sorted(gives))
+    is_open = (fills < size) & (fills > 0)
+    is_open[source] = False
+    others, inside = np.flatnonzero(is_open), np.flatnonzero(is_open[home])
+    # Moves come first; an exchange is tried only where no document fits as it is
+    for to, back in ((others, np.zeros(len(others), np.int64)), (home[inside], lengths[inside])):
+        rest = fills[to] - back
+        given = totals[np.searchsorted(totals, size - rest, side="right") - 1]
+        after = rest + given
+        after[(after > size) | (given <= back) | (after <= fills[source])] = -1
+        if len(after) and after.max() > 0:
+            at = int(after.argmax())
+            return gives[int(given[at])], int(to[at]), (int(inside[at]),) if back[at] else ()
+    return None
+
+
 def _improve(bins: list[list[int]], lengths: np.ndarray, size: int) -> list[list[int]]:
     """Empty bins by exchanges that raise the sum of squared fills."""
     least = -(-int(lengths.sum()) // size)
@@ -102,34 +132,17 @@ def _improve(bins: list[list[int]], lengths: np.ndarray, size: int) -> list[list
         home[items] = b
     live = len(bins)
     stuck: set[int] = set()
+    changed = False  # since the first of the stuck bins was tried
     while live > least:
         open_bins = [b for b in np.flatnonzero((fills > 0) & (fills < size)).tolist() if b not in stuck]
-        if len(open_bins) < 2:
-            break
-        source = min(open_bins, key=lambda b: fills[b])
-        while bins[source]:
-            best = None  # gain, bin, leaving the source, entering it
-            others = np.flatnonzero((fills < size) & (fills > 0))
-            others = others[others != source]
-            inside = np.flatnonzero((fills[home] < size) & (home != source))
-            own = sorted(bins[source], key=lambda i: -lengths[i])[:50]
-            gives = [((i,), int(lengths[i])) for i in own]
-            gives += [((i, j), int(lengths[i] + lengths[j])) for n, i in enumerate(own) for j in own[n + 1 :]][:200]
-            for given, length in gives:
-                fits = others[fills[others] + length <= size]
-                if len(fits):
-                    to = int(fits[fills[fits].argmax()])
-                    best = (int(fills[to]) + length, to, given, ())
-                    break
-                if len(inside):
-                    after = fills[home[inside]] - lengths[inside] + length
-                    after[(after > size) | (lengths[inside] >= length)] = -1
-                    at = int(after.argmax())
-                    if after[at] > (best[0] if best else -1) and after[at] > fills[source]:
-                        best = (int(after[at]), int(home[inside[at]]), given, (int(inside[at]),))
-            if best is None:
+        if not open_bins:
+            if not changed:
                 break
-            _, to, given, taken = best
+            stuck, changed = set(), False
+            continue
+        source = min(open_bins, key=lambda b: fills[b])
+        while bins[source] and (best := _best_exchange(source, bins, home, fills, lengths, size)):
+            given, to, taken = best
             for items, a, b in ((given, source, to), (taken, to, source)):
                 for item in items:
                     bins[a].remove(item)
@@ -137,6 +150,7 @@ def _improve(bins: list[list[int]], lengths: np.ndarray, size: int) -> list[list
                     home[item] = b
                     fills[a] -= lengths[item]
                     fills[b] += lengths[item]
+            changed = True
         if bins[source]:
             stuck.add(source)
         else:

@@ -148,6 +148,15 @@ def test_local_search_saves_bins():
     assert len(packed) < len(packing._first_bins(lengths, 2048))
 
 
+def test_local_search_tries_stuck_bins_again():
+    for seed in (23, 28, 62):
+        lengths = np.random.default_rng(seed).integers(5, 40, 300)
+        packed = packing.pack_lengths(lengths, 64)
+        assert sorted(i for b in packed for i in b) == list(range(300))
+        assert max(lengths[b].sum() for b in packed) <= 64
+        assert len(packed) <= {23: 101, 28: 107, 62: 106}[seed]
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(7)
     stems = {"xx": "bak lor mip tus".split(), "yy": "éva ñoc whi zeg".split()}
