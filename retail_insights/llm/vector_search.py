@@ -105,12 +105,18 @@ def _search_block(top: int):
 
 
 def nearest_vectors(
-    queries: DataFrame, vectors: DataFrame, top: int = 10, centroids: int = 32, visit_share: float = 0.5
+    queries: DataFrame,
+    vectors: DataFrame,
+    top: int = 10,
+    centroids: int = 32,
+    visit_share: float = 0.7,
+    least_visited: int = LEAST_VISITED,
 ) -> DataFrame:
     """The ``top`` nearest found of each query: ``query_id, rank, vec_id, score``.
 
     Both inputs hold ``vec_id`` and ``vector``. Score is the Euclidean distance in double precision;
     ties go to the smaller id. A larger ``visit_share`` finds more of the true neighbours.
+    Each query sees at least ``least_visited`` vectors, so a table of no more than that is searched whole.
     """
     queries = queries.where(usable(F.col("vector")) & F.col("vec_id").isNotNull()).select("vec_id", "vector")
     vectors = vectors.where(usable(F.col("vector")) & F.col("vec_id").isNotNull()).select("vec_id", "vector")
@@ -133,7 +139,7 @@ def nearest_vectors(
     counts = np.zeros((len(books[0]), len(books[1])), np.int64)
     for row in indexed.groupBy("first", "second").count().collect():
         counts[row[0], row[1]] = row[2]
-    wanted = max(visit_share * counts.sum(), LEAST_VISITED)
+    wanted = max(visit_share * counts.sum(), least_visited)
 
     def visit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

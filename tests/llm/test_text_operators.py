@@ -96,6 +96,18 @@ def test_nearest_vectors(spark):
     assert vector_search.nearest_vectors(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_index_finds_most_neighbours_without_searching_everything(spark):
+    vectors = np.random.default_rng(6).normal(size=(1500, 64))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<double>")
+    rows = vector_search.nearest_vectors(table.where("vec_id % 15 = 0"), table, least_visited=0).collect()
+    found = {(r["query_id"], r["vec_id"]) for r in rows}
+    want = set()
+    for query in range(0, 1500, 15):
+        nearest = ((vectors - vectors[query]) ** 2).sum(1).argsort()[1:11]
+        want |= {(query, int(i)) for i in nearest}
+    assert 0.9 * len(want) <= len(found & want) < len(want)
+
+
 def test_byte_bpe_equals_the_tokenizers_library(spark):
     from tokenizers import Tokenizer
 
