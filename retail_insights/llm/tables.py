@@ -6,7 +6,9 @@ import os
 import zlib
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,3 +46,15 @@ def python_fold(key: object, folds: int) -> int:
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file; each process looks in its own TOKENIZER_DIR unless told otherwise."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def sized_slices(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in pieces of about ``most_bytes`` of a text or binary column; a longer value is a piece of its own."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + most_bytes, side="right")))
+            yield batch.slice(start, stop - start)
+            start = stop
