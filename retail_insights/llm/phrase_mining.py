@@ -29,6 +29,7 @@ from retail_insights.llm.tables import documents, ensure_checkpoint_dir, sized_s
 MOST_WORDS = 500_000
 LONGEST_WORD = 64
 HELD = 1_000_000  # counters in a task before they are sent on, and in a range when all are merged
+HELD_WORDS = 200_000  # the same for words
 BREAK = b"."
 BREAKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", BREAK * 9)
 UNKNOWN, BROKEN = 0, -1
@@ -62,7 +63,7 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = counts.setdefault(lang, Counter())
         found.update(words)
         found[None] += len(words) - found.pop(BREAK, 0)
-        if sum(map(len, counts.values())) > HELD // 2:
+        if sum(map(len, counts.values())) > HELD_WORDS:
             yield from _rows(counts)
             counts = {}
     yield from _rows(counts)
@@ -130,9 +131,9 @@ def _numbered_phrases(texts: DataFrame, numbered, total: int, least: int) -> Dat
         for lang, words in _by_language(batches):
             keys = packed_phrases(numbered.value.numbers(lang, words), numbered.value.bits)
             parts.append(np.unique(scramble(keys, bits), return_counts=True))
-            if sum(len(keys) for keys, _ in parts) > 2 * HELD:
+            if sum(len(keys) for keys, _ in parts) > HELD:
                 parts = [merge_counts(parts)]
-                if len(parts[0][0]) > HELD:
+                if len(parts[0][0]) > HELD // 2:
                     yield filters(*parts.pop())
         yield filters(*merge_counts(parts))
 
