@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 from retail_insights.llm.tables import documents, slices, tokenizer_path
 
 VOCABULARY = "byte_bpe_50k.json"
-REMEMBERED_WORDS = 800_000
-REMEMBERED_PIECES = 200_000
+# Words and pieces, of under 60 characters, that each Python worker remembers: at most some 60 MB
+REMEMBERED_WORDS = 250_000
+REMEMBERED_PIECES = 100_000
 
 # The word pattern of byte-level BPE vocabularies of this family
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")

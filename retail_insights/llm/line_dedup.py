@@ -191,7 +191,7 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """``docs`` with repeated lines removed from the text; other rows and columns stay as they are.
 
-    ``dropped_col`` names an added column with the number of lines removed.
+    ``dropped_col`` names an added column with the number of lines removed, in place of any of that name.
     """
     bitmaps = line_bitmaps(docs, id_col, text_col, min_chars, min_docs).select(
         F.col("doc").alias("_doc"), F.col("text_key").alias("_key"), "n_dropped", "bitmap"
@@ -203,7 +203,7 @@ def drop_repeated_lines(
     new = F.when(F.col("bitmap").isNull(), old).otherwise(
         _kept_text(F.when(F.col("bitmap").isNotNull(), old), F.col("bitmap"))
     )
-    columns = [(new if c == text_col else F.col("_row").getField(c)).alias(c) for c in docs.columns]
+    columns = [(new if c == text_col else F.col("_row").getField(c)).alias(c) for c in docs.columns if c != dropped_col]
     if dropped_col:
         columns.append(F.coalesce("n_dropped", F.lit(0)).cast("long").alias(dropped_col))
     return joined.select(*columns)

@@ -21,7 +21,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pandas as pd
@@ -34,8 +34,10 @@ from retail_insights.llm.tables import documents, slices, tokenizer_path
 VOCABULARY = "word_bpe_49k.json"
 SEPARATOR = 0
 GROUP_ROWS = 20_000
-REMEMBERED = 900_000
+MOST_HELD = 64 << 20  # bytes that a Python worker spends on words it remembers
 MARKS = b".,;:!?"
+APART = b"\x01"  # stands between words that are encoded together
+TOGETHER = 100
 
 
 class WordTokens:
@@ -49,26 +51,41 @@ class WordTokens:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[bytes, bytes] = {}
+        self.held = 0
+        self.apart = self.tokenizer.encode(APART.decode(), add_special_tokens=False).ids
+
+    def _encode_words(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Each word with its packed ids. Many go to the tokenizer as one text, cut again at the id between them."""
+        alone = [word for word in words if APART in word or len(self.apart) != 1]
+        words = [word for word in words if APART not in word] if len(alone) < len(words) else []
+        groups = [words[i : i + TOGETHER] for i in range(0, len(words), TOGETHER)] + [[word] for word in alone]
+        between = b" " + APART + b" "
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast([between.join(g).decode() for g in groups], add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            cuts = np.flatnonzero(ids == self.apart[0]) if len(group) > 1 else np.empty(0, np.int64)
+            packed, starts, ends = ids.tobytes(), [0, *(4 * cuts + 4).tolist()], [*(4 * cuts).tolist(), 4 * len(ids)]
+            yield from zip(group, map(packed.__getitem__, map(slice, starts, ends)))
 
     def _learn(self, words: set[bytes]) -> None:
         """Look up words that are new; punctuation after a letter or digit is a token of its own."""
         ended = {w for w in words if w[-1] in MARKS and w[-2:-1].isalnum()}
         new = list(((words - ended) | {part for w in ended for part in (w[:-1], w[-1:])}).difference(self.known))
         for start in range(0, len(new), 10_000):
-            part = new[start : start + 10_000]
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.known.update(zip(part, (np.array(e.ids, "<u4").tobytes() for e in found)))
+            self.known.update(self._encode_words(new[start : start + 10_000]))
         self.known.update((w, self.known[w[:-1]] + self.known[w[-1:]]) for w in ended)
+        # Two objects and their place take some 150 bytes; ids take about twice as much as the word
+        self.held += 150 * len(words) + 3 * sum(map(len, words))
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """Packed 32-bit ids of each text."""
         raw = (text.encode() for text in texts)
         # The vocabulary ignores case, but its special tokens do not
         words = [(text if b"<|" in text else text.lower()).split() for text in raw]
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        self._learn({word for text in words for word in text}.difference(self.known))
-        return [b"".join(map(self.known.__getitem__, text)) for text in words]
+        self._learn(set(chain.from_iterable(words)).difference(self.known))
+        ids = [b"".join(map(self.known.__getitem__, text)) for text in words]
+        if self.held > MOST_HELD:
+            self.known, self.held = {}, 0
+        return ids
 
 
 @lru_cache(maxsize=2)

@@ -8,7 +8,7 @@ runs without Python.
 The model is fitted on at most about ``MOST_LABELLED`` labelled texts, chosen by a hash of the id.
 
 Odd rows: null texts count as empty, and all shares of an empty text are 0. When the labels are
-missing or all alike, every text gets that label's share as score.
+missing or all alike, or no labelled text exists, every text gets the good labels' share as score.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_insights.llm.tables import documents, ensure_checkpoint_dir, fold
+from retail_insights.llm.tables import documents, ensure_checkpoint_dir, fold, unused
 from retail_insights.sources.tables import read_table
 
 MOST_LABELLED = 10_000
@@ -93,20 +93,23 @@ def train_quality(docs: DataFrame, labels: DataFrame, trees: int = 12, depth: in
     ensure_checkpoint_dir(docs.sparkSession)
     labels = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("double").alias("label"))
     good, known = labels.agg(F.sum("label"), F.count("*")).first()
+    share = ((good or 0) + 0.5) / (known + 1)
+    without_rules = QualityModel(math.log(share / (1 - share)), {})
     if not good or good == known:
-        share = ((good or 0) + 0.5) / (known + 1)
-        return QualityModel(math.log(share / (1 - share)), {})
+        return without_rules
     chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * min(1.0, MOST_LABELLED / known))
     columns = text_statistics(F.col("text"))
     names = list(columns)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     # A small table that the fits below read many times
     rows = sample.select("label", *[c.alias(n) for n, c in columns.items()]).repartition(4).checkpoint()
+    if rows.isEmpty():
+        return without_rules
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(rows)
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=5, seed=7).fit(vectors)
     rules = tree_rules(forest, names)
     if not rules:
-        return QualityModel(math.log(good / (known - good)), {})
+        return without_rules
     held = [holds(rule, {n: F.col(n) for n in names}).cast("double").alias(f"rule{i}") for i, rule in enumerate(rules)]
     inputs = VectorAssembler(inputCols=[f"rule{i}" for i in range(len(rules))], outputCol="features")
     lines = inputs.transform(rows.select("label", *held)).select("label", "features").checkpoint()
@@ -116,10 +119,11 @@ def train_quality(docs: DataFrame, labels: DataFrame, trees: int = 12, depth: in
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
-    """``docs`` with a score from 0 to 1 added; each statistic is computed once."""
+    """``docs`` with a score from 0 to 1, in place of any column of that name; each statistic is computed once."""
     columns = text_statistics(F.col(text_col))
-    measured = docs.withColumn("_statistics", F.struct(*[c.alias(n) for n, c in columns.items()]))
-    return measured.withColumn(score_col, model.score({n: F.col("_statistics").getField(n) for n in columns})).drop("_statistics")
+    held = unused(docs, "statistics")
+    measured = docs.withColumn(held, F.struct(*[c.alias(n) for n, c in columns.items()]))
+    return measured.withColumn(score_col, model.score({n: F.col(held).getField(n) for n in columns})).drop(held)
 
 
 def run_score_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ It is fitted on at most ``MOST_POSITIVE`` toxic and about ``MOST_UNLABELLED`` ot
 a hash of the id. Every text is scored whole.
 
 Odd rows: null and empty texts have no words and get the score of the bias alone. Without any toxic
-example, every score is 0.
+example, or without documents, every score is 0.
 """
 
 from __future__ import annotations
@@ -100,7 +100,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, prior: float | None = Non
 
     known, toxic = labels.where(F.col("toxic").isNotNull()).agg(F.count("*"), F.sum(F.col("toxic").cast("long"))).first()
     total = docs.count()
-    if not toxic:
+    if not toxic or not total:
         return fit_pu([], [], 0)
     confirmed = labels.where(F.col("toxic") == 1).select("doc_id").distinct()
     confirmed = confirmed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_POSITIVE).withColumn("toxic", F.lit(True))

@@ -10,7 +10,8 @@ blocks of at most ``BLOCK_ROWS`` vectors and as many queries, so a cell that hol
 vectors is many blocks.
 
 Odd rows: null, zero, non-finite vectors and vectors with null components take no part, as query or
-candidate. All others must have one length. A query's own id is no candidate.
+candidate. All others must have one length. A query's own id is no candidate. A row that is repeated
+counts once, as query and as candidate.
 """
 
 from __future__ import annotations
@@ -27,7 +28,6 @@ from retail_insights.sources.tables import read_table
 
 SAMPLE_ROWS = 10_000
 BLOCK_ROWS = 20_000
-LEAST_VISITED = 2_000
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -79,8 +79,8 @@ def _search_block(top: int):
     def search(key: tuple, queries: pa.Table, rows: pa.Table) -> pa.Table:
         found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         if queries.num_rows and rows.num_rows:
-            ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows["vector"])
-            second = rows["second"].to_numpy()
+            ids, first = np.unique(rows["vec_id"].to_numpy(), return_index=True)
+            vectors, second = _matrix(rows["vector"])[first], rows["second"].to_numpy()[first]
             norms = (vectors**2).sum(1)
             for start in range(0, queries.num_rows, 256):
                 part = queries.slice(start, 256)
@@ -110,15 +110,13 @@ def nearest_vectors(
     top: int = 10,
     centroids: int = 32,
     visit_share: float = 0.7,
-    least_visited: int = LEAST_VISITED,
 ) -> DataFrame:
     """The ``top`` nearest found of each query: ``query_id, rank, vec_id, score``.
 
     Both inputs hold ``vec_id`` and ``vector``. Score is the Euclidean distance in double precision;
     ties go to the smaller id. A larger ``visit_share`` finds more of the true neighbours.
-    Each query sees at least ``least_visited`` vectors, so a table of no more than that is searched whole.
     """
-    queries = queries.where(usable(F.col("vector")) & F.col("vec_id").isNotNull()).select("vec_id", "vector")
+    queries = queries.where(usable(F.col("vector")) & F.col("vec_id").isNotNull()).select("vec_id", "vector").dropDuplicates(["vec_id"])
     vectors = vectors.where(usable(F.col("vector")) & F.col("vec_id").isNotNull()).select("vec_id", "vector")
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("vector").toArrow()
     if not sample.num_rows:
@@ -139,7 +137,7 @@ def nearest_vectors(
     counts = np.zeros((len(books[0]), len(books[1])), np.int64)
     for row in indexed.groupBy("first", "second").count().collect():
         counts[row[0], row[1]] = row[2]
-    wanted = max(visit_share * counts.sum(), least_visited)
+    wanted = max(visit_share * counts.sum(), 2 * top)  # its own row and repeated ones aside, a query finds enough
 
     def visit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

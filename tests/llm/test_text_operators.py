@@ -81,10 +81,10 @@ def test_nearest_vectors(spark):
     vectors = rng.normal(size=(600, 8)).round(2)
     vectors[10] = vectors[11] = vectors[0]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
-    odd = [(900, None), (901, [0.0] * 8), (902, [float("nan")] * 8), (903, [None] * 8)]
+    odd = [(900, None), (901, [0.0] * 8), (902, [float("nan")] * 8), (903, [None] * 8), rows[0], rows[10]]
     table = spark.createDataFrame(rows + odd, "vec_id long, vector array<double>")
     found = defaultdict(list)
-    for r in vector_search.nearest_vectors(table.where("vec_id % 100 = 0"), table).orderBy("query_id", "rank").collect():
+    for r in vector_search.nearest_vectors(table.where("vec_id % 100 = 0"), table, visit_share=1).orderBy("query_id", "rank").collect():
         found[r["query_id"]].append((r["vec_id"], r["score"]))
     assert sorted(found) == [0, 100, 200, 300, 400, 500]
     for query, got in found.items():
@@ -99,7 +99,7 @@ def test_nearest_vectors(spark):
 def test_index_finds_most_neighbours_without_searching_everything(spark):
     vectors = np.random.default_rng(6).normal(size=(1500, 64))
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<double>")
-    rows = vector_search.nearest_vectors(table.where("vec_id % 15 = 0"), table, least_visited=0).collect()
+    rows = vector_search.nearest_vectors(table.where("vec_id % 15 = 0"), table).collect()
     found = {(r["query_id"], r["vec_id"]) for r in rows}
     want = set()
     for query in range(0, 1500, 15):
