@@ -24,13 +24,14 @@ from retail_insights.llm.line_dedup import drop_repeated_lines
 from retail_insights.llm.ngram_join import near_duplicate_groups
 from retail_insights.llm.packing import pack_documents
 from retail_insights.llm.quality_rules import score_quality, train_quality
-from retail_insights.llm.tables import documents, ensure_checkpoint_dir
+from retail_insights.llm.tables import documents, ensure_checkpoint_dir, unused
 from retail_insights.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     model = train_quality(docs, read_table(spark, data_dir, "labels"))
-    return score_quality(docs, model, score_col="_quality").where(F.col("_quality") >= 0.5).drop("_quality")
+    score = unused(docs, "quality")
+    return score_quality(docs, model, score_col=score).where(F.col(score) >= 0.5).drop(score)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,8 +44,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     if not learned.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     model = spark.sparkContext.broadcast(learned)
-    found = docs.withColumn("_found", predict_language(F.col("text"), model)).where(F.col("_found.lang") != "und")
-    return found.withColumn("lang", F.coalesce("lang", F.col("_found.lang"))).drop("_found")
+    found = unused(docs, "found")
+    tagged = docs.withColumn(found, predict_language(F.col("text"), model)).where(F.col(found)["lang"] != "und")
+    return tagged.withColumn("lang", F.coalesce("lang", F.col(found)["lang"])).drop(found)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -52,8 +54,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    copies = near_duplicate_groups(docs).where("doc <> component_id").select(F.col("doc").alias("_copy"))
-    return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    copies = near_duplicate_groups(docs).where("doc <> component_id").select(F.col("doc").alias("doc_id"))
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
