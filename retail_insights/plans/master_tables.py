@@ -18,6 +18,7 @@ import json
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ from ..sources.catalog import (
     ensure_database,
     evolve_table,
     merge_latest,
+    publish_release,
     save_table,
     table_name,
 )
@@ -40,7 +42,7 @@ from ..sources.http_json import fetch_json_records
 from ..sources.weather_service import Fetch, fetch_weather, http_get
 from . import customer_reports, quality, sales_reports, weather_reports
 from .customer_reports import SALE_COLUMNS, USER_COLUMNS
-from .sql_parts import LATEST_WEATHER_CTE
+from .sql_parts import LATEST_WEATHER_CTE, USERS_CTE, key_sql
 
 DEFAULT_DATABASE = "sales_db"
 
@@ -51,11 +53,11 @@ USERSALES_SQL_TEMPLATE = r"""
 SELECT id, name, phone, username, customer_id, email, website,
        address.city AS city, address.street AS street, address.zipcode AS zipcode,
        company.name AS company_name,
-       CASE WHEN trim(order_id) RLIKE '^[+-]?[0-9]+$' THEN try_cast(trim(order_id) AS BIGINT) END AS order_id,
-       CASE WHEN trim(product_id) RLIKE '^[+-]?[0-9]+$' THEN try_cast(trim(product_id) AS INT) END AS product_id,
-       CASE WHEN trim(quantity) RLIKE '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$'
+       CASE WHEN trim(order_id) RLIKE '^[+-]?[0-9]+\\z' THEN try_cast(trim(order_id) AS BIGINT) END AS order_id,
+       CASE WHEN trim(product_id) RLIKE '^[+-]?[0-9]+\\z' THEN try_cast(trim(product_id) AS INT) END AS product_id,
+       CASE WHEN trim(quantity) RLIKE '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\\z'
             THEN try_cast(trim(quantity) AS DOUBLE) END AS quantity,
-       CASE WHEN trim(price) RLIKE '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$'
+       CASE WHEN trim(price) RLIKE '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\\z'
             THEN try_cast(trim(price) AS DOUBLE) END AS price,
        order_date
 FROM %s
@@ -200,6 +202,54 @@ def fetch_weather_by_location(
     return stored.select("lat", "lon", "ok", "weather", "main")
 
 
+# --- All four tables as one release ---------------------------------------------------
+
+
+def republish_master_tables(
+    sales: DataFrame, user_records: DataFrame, weather_replies: DataFrame, database: str = DEFAULT_DATABASE
+) -> DataFrame:
+    """Rebuild ``salesmaster``, ``usermaster``, ``weathermaster`` and ``usersales`` and publish them together.
+
+    ``usermaster`` and ``weathermaster`` hold the latest record per user and location; ``usersales`` is built
+    from the three others by the default template. A run that fails on the way changes none of the
+    published tables. Returns the rows of each published table.
+    """
+    spark = sales.sparkSession
+    ensure_database(spark, database)
+
+    def usersales(done: Mapping[str, DataFrame]) -> DataFrame:
+        view = user_sales_view(done["usermaster"], done["salesmaster"], done["weathermaster"])
+        return sql_transform(view, "released_user_sales", USERSALES_SQL_TEMPLATE)
+
+    published = publish_release(
+        spark,
+        database,
+        {
+            "salesmaster": lambda done: sales,
+            "usermaster": lambda done: current_users(user_records),
+            "weathermaster": lambda done: latest_replies(weather_replies),
+            "usersales": usersales,
+        },
+    )
+    counts = [df.agg(F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("rows")) for table, df in published.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
+REPUBLISH_MASTER_TABLES_SQL = f"""
+WITH {USERS_CTE}, {LATEST_WEATHER_CTE}
+SELECT 'salesmaster' AS table_name, count(*) AS rows FROM order_rows
+UNION ALL SELECT 'usermaster', count(*) FROM users
+UNION ALL SELECT 'weathermaster', count(*) FROM latest_weather
+UNION ALL SELECT 'usersales', count(*) FROM users u LEFT JOIN order_rows s ON u.id = {key_sql('s.customer_id')}
+"""
+
+
+def run_republish_master_tables(spark: SparkSession, data_dir: str, database: str = "sales_releases") -> DataFrame:
+    return republish_master_tables(
+        tables.order_rows(spark, data_dir), tables.user_profiles(spark, data_dir), tables.weather_replies(spark, data_dir), database
+    )
+
+
 # --- Merging and evolving -----------------------------------------------------------
 
 

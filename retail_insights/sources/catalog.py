@@ -5,15 +5,21 @@ that replaces a table goes to a new folder below ``<database location>/<table>``
 and the table is pointed there once the write is complete, so a failed write
 leaves the old table as it was. Earlier folders stay until someone removes
 them. A later session that does not know the table (for instance with an
-in-memory catalog) adopts the newest complete folder. The schema goes to the catalog as a ``StructType``, so every type,
-nested ones included, is kept as it is.
+in-memory catalog) adopts the newest complete folder. The schema goes to the
+catalog as a ``StructType``, so every type, nested ones included, is kept as it is.
+
+Tables that must fit together are published as one release (``publish_release``):
+all are written first, then a list of their folders is stored as the table
+``releases``. That one step is the switch. Pointing the tables themselves to
+the new folders follows from the list and can be repeated at any time.
 """
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,19 +51,29 @@ def table_path(spark: SparkSession, name: str) -> str:
     return spark.catalog.getDatabase(database).locationUri.rstrip("/") + "/" + table
 
 
-def _new_version(spark: SparkSession, name: str) -> str:
-    return f"{table_path(spark, name)}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def _new_version(spark: SparkSession, name: str, kind: str = "v") -> str:
+    return f"{table_path(spark, name)}/{kind}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _written_at(folder: str) -> str:
+    """When a version was begun; later ones compare larger."""
+    found = re.search(r"/[a-z]+([0-9]{20})-[0-9a-f]+/?\Z", folder)
+    return found.group(1) if found else ""
 
 
 def _latest_version(spark: SparkSession, name: str) -> str | None:
-    """The newest folder of the table that was written completely."""
+    """The newest folder of the table that was written completely, on its own or in a published release."""
     hadoop = spark._jvm.org.apache.hadoop.fs
     base = hadoop.Path(table_path(spark, name))
     files = base.getFileSystem(spark._jsc.hadoopConfiguration())
     if not files.exists(base):
         return None
-    versions = sorted(s.getPath().toString() for s in files.listStatus(base) if s.getPath().getName().startswith("v"))
-    return next((v for v in reversed(versions) if files.exists(hadoop.Path(v, "_SUCCESS"))), None)
+    names = [s.getPath().toString() for s in files.listStatus(base) if s.getPath().getName().startswith("v")]
+    versions = [v for v in names if files.exists(hadoop.Path(v, "_SUCCESS"))]
+    database, table = _parts(name)
+    if table != RELEASES:
+        versions += [folder for released, folder in _released_folders(spark, database) if released == table]
+    return max(versions, key=_written_at, default=None)
 
 
 def create_table(spark: SparkSession, name: str, schema: T.StructType) -> bool:
@@ -88,7 +104,12 @@ def save_table(df: DataFrame, name: str, mode: str = "overwrite", allow_empty: b
     written = spark.read.parquet(folder)
     if not allow_empty and written.isEmpty():
         raise ValueError(f"no rows for {name}; the table is left as it was")
-    stored = written.schema
+    return _point_table(spark, name, folder)
+
+
+def _point_table(spark: SparkSession, name: str, folder: str) -> DataFrame:
+    """Let the table read a folder that is complete."""
+    stored = spark.read.parquet(folder).schema
     if spark.catalog.tableExists(name) and spark.table(name).schema == stored:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
         spark.catalog.refreshTable(name)
@@ -98,6 +119,56 @@ def save_table(df: DataFrame, name: str, mode: str = "overwrite", allow_empty: b
     return spark.table(name)
 
 
+RELEASES = "releases"
+Build = Callable[[Mapping[str, DataFrame]], DataFrame]
+
+
+def _released_folders(spark: SparkSession, database: str) -> list[tuple[str, str]]:
+    """Tables of the current release and their folders."""
+    newest = _latest_version(spark, table_name(database, RELEASES))
+    return [tuple(row) for row in spark.read.parquet(newest).select("table_name", "folder").collect()] if newest else []
+
+
+def publish_release(spark: SparkSession, database: str, builds: Mapping[str, Build]) -> dict[str, DataFrame]:
+    """Write all tables anew, then publish them together; returns them as published.
+
+    ``builds`` gives for each table a function of the tables written before it. A run that fails
+    before the last table is complete changes none of the published ones, and a run on the same input
+    replaces them by the same rows.
+    """
+    restore_release(spark, database)
+    written: dict[str, DataFrame] = {}
+    folders = []
+    for table, build in builds.items():
+        folder = _new_version(spark, table_name(database, table), "release")
+        build(written).write.parquet(folder)
+        written[table] = spark.read.parquet(folder)
+        folders.append((table, folder))
+    listed = spark.createDataFrame(folders, "table_name string, folder string").coalesce(1)
+    save_table(listed, table_name(database, RELEASES))
+    restore_release(spark, database)
+    return released_tables(spark, database)
+
+
+def restore_release(spark: SparkSession, database: str) -> None:
+    """Point the tables to the current release, except those that were replaced on their own since.
+
+    Ends a switch that a lost session began, and tells a new session about the tables.
+    """
+    for table, folder in _released_folders(spark, database):
+        name = table_name(database, table)
+        location = ""
+        if spark.catalog.tableExists(name):
+            location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").select("data_type").scalar() or ""
+        if _written_at(location) < _written_at(folder):
+            _point_table(spark, name, folder)
+
+
+def released_tables(spark: SparkSession, database: str) -> dict[str, DataFrame]:
+    """The tables of the current release, all from the same run, even while another run publishes."""
+    return {table: spark.read.parquet(folder) for table, folder in _released_folders(spark, database)}
+
+
 def detached(df: DataFrame) -> DataFrame:
     """``df`` with its lineage cut by a reliable checkpoint.
 

@@ -7,27 +7,29 @@ and ``loaded_at`` (the file's modification time as a UTC wall-clock time).
 The file source reads each file once and, with a checkpoint folder, resumes
 after a stop with the files it has not processed yet.
 
-Exactly-once results come from two mechanisms:
-
-* Parquet file sinks keep a metadata log of committed batches, and readers of
-  the sink folder see only committed files;
-* ``foreachBatch`` writers put each micro-batch's output under
-  ``batch_id=<n>`` and overwrite that folder when a batch is replayed after a
-  failure, so a replay replaces rather than adds rows.
+Every job keeps its result as a named table, given as ``database.table``.
+Results are exactly once: a Parquet sink keeps a log of committed batches, and
+the tables of ``sources.batch_tables`` take a batch that runs again after a
+failure as the same batch.
 
 Checkpoint folders must be on a shared file system that outlives executors.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.parsing import customer_key, money, num, strict_date
+from ..functions.parsing import customer_key, money, num, strict_date, year_month
 from ..operators.joins import spread_join
+from ..operators.users import current_users
+from ..operators.weather import label_users, labels_by_location
+from ..sources.batch_tables import BATCH, BEFORE, add_to_totals, current, ensure_partitioned, log_batch, logged
+from ..sources.catalog import table_name, table_path
 from ..sources.files import CSV_OPTIONS
 from ..sources.schemas import SALES_COLUMNS, SALES_TEXT_SCHEMA
 
@@ -74,25 +76,31 @@ def read_sales_stream(
     )
 
 
-def _run(query_writer, await_end: bool):
-    query = query_writer.start()
-    if await_end:
-        query.awaitTermination()
-    return query
-
-
 def _writer(df: DataFrame, checkpoint: str, available_now: bool):
     w = df.writeStream.option("checkpointLocation", checkpoint)
     return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
 
 
-def _batch_folder(path: str, batch_id: int | str) -> str:
-    return f"{path.rstrip('/')}/batch_id={batch_id}"
+def _for_each_batch(
+    df: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool, mode: str = "append"
+):
+    query = _writer(df, checkpoint, available_now).outputMode(mode).foreachBatch(process).start()
+    if available_now:
+        query.awaitTermination()
+    return query
+
+
+def _kept(process: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """``process`` with its batch stored while it runs, for a batch that is read several times."""
 
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            process(batch, batch_id)
+        finally:
+            batch.unpersist()
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """All rows written by a ``foreachBatch`` writer, with their ``batch_id``."""
-    return spark.read.option("basePath", path).parquet(f"{path.rstrip('/')}/batch_id=*")
+    return run
 
 
 # --- Ingest as delivered -------------------------------------------------------------
@@ -101,20 +109,23 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
 def ingest_sales_files(
     spark: SparkSession,
     landing_dir: str,
-    table_path: str,
+    table: str,
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int = 1000,
 ):
-    """Append every line of newly arrived files to the ``salesmaster`` folder, exactly once.
+    """Append every line of newly arrived files to ``table``, exactly once.
 
     A file already read is never read again; a resent file under another
-    name is a new file. Returns the streaming query (finished when
-    ``available_now``). Read the result with ``spark.read.parquet(table_path)``.
+    name is a new file. Returns the streaming query (finished when ``available_now``).
     """
     stream = read_sales_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger)
-    writer = _writer(stream, checkpoint, available_now).format("parquet").option("path", table_path)
-    return _run(writer.outputMode("append"), available_now)
+    writer = _writer(stream, checkpoint, available_now).format("parquet").option("path", f"{table_path(spark, table)}/stream")
+    query = writer.outputMode("append").toTable(table)
+    if available_now:
+        query.awaitTermination()
+        spark.catalog.refreshTable(table)
+    return query
 
 
 # --- First deliveries only ---------------------------------------------------------------
@@ -123,7 +134,7 @@ def ingest_sales_files(
 def dedup_sales_files(
     spark: SparkSession,
     landing_dir: str,
-    table_path: str,
+    table: str,
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int = 1000,
@@ -135,7 +146,7 @@ def dedup_sales_files(
     first and last seen. Each micro-batch reports the values it touched; those
     first seen in this batch are new and are appended with their earliest
     copy, so copies inside one batch resolve exactly and later copies are
-    dropped. The state holds one entry per distinct line value.
+    dropped. The state holds one entry per distinct line value. Read the result with ``logged``.
     """
     stream = read_sales_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger)
     # In a stream, current_timestamp() is the micro-batch's time.
@@ -150,120 +161,162 @@ def dedup_sales_files(
         new = batch.where(F.col("seen_first") == F.col("seen_last")).select(
             *SALES_COLUMNS, F.col("first.file_name").alias("file_name"), F.col("first.loaded_at").alias("loaded_at")
         )
-        new.write.mode("overwrite").parquet(_batch_folder(table_path, batch_id))
-
-    writer = _writer(firsts, checkpoint, available_now).outputMode("update").foreachBatch(append_new)
-    return _run(writer, available_now)
+        log_batch(new, table, batch_id)
 
-
-def first_deliveries_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_batches(spark, table_path).drop("batch_id")
+    return _for_each_batch(firsts, append_new, checkpoint, available_now, "update")
 
 
 # --- Running totals per customer ---------------------------------------------------------
 
+CUSTOMER_PARTS = 64
+
 
 def customer_totals_stream(
     spark: SparkSession,
     landing_dir: str,
-    log_path: str,
+    table: str,
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int = 1000,
+    parts: int = CUSTOMER_PARTS,
 ):
-    """Keep per-customer line counts and amounts up to date as files arrive.
+    """Keep per-customer line counts and amounts in ``table`` up to date as files arrive.
 
-    Totals live in the streaming state; after each micro-batch the customers
-    whose totals changed are written to a change log (one folder per batch).
-    The current totals are the latest logged row per customer
-    (``customer_totals``), so a restart that replays a batch cannot count
-    twice.
+    Each batch is summed per customer first and then added to the stored totals, of which only the
+    partitions of its customers are rewritten. ``parts`` is their number; keep it for the life of the table.
     """
     stream = read_sales_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger)
     keyed = stream.withColumn("customer_id", customer_key("customer_id")).where(F.col("customer_id").isNotNull())
-    totals = keyed.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(money("price")).alias("amount"),
-        F.max("loaded_at").alias("last_loaded_at"),
-    )
 
-    def log_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_folder(log_path, batch_id))
+    def add(batch: DataFrame, batch_id: int) -> None:
+        totals = batch.groupBy("customer_id").agg(
+            F.count(F.lit(1)).alias("lines"), F.sum(money("price")).alias("amount"), F.max("loaded_at").alias("last_loaded_at")
+        )
+        part = F.pmod(F.xxhash64("customer_id"), F.lit(parts)).cast("int")
+        add_to_totals(totals, table, ["customer_id"], part, batch_id, ["lines", "amount"], ["last_loaded_at"])
 
-    writer = _writer(totals, checkpoint, available_now).outputMode("update").foreachBatch(log_changes)
-    return _run(writer, available_now)
+    return _for_each_batch(keyed, add, checkpoint, available_now)
 
 
-def customer_totals(spark: SparkSession, log_path: str) -> DataFrame:
-    """Current totals per customer key from the change log."""
-    log = read_batches(spark, log_path)
-    latest = log.groupBy("customer_id").agg(F.max_by(F.struct("lines", "amount", "last_loaded_at"), "batch_id").alias("t"))
-    return latest.select(
-        "customer_id",
-        F.col("t.lines").alias("lines"),
-        F.round("t.amount", 2).cast("double").alias("sales_amount"),
-        F.col("t.last_loaded_at").alias("last_loaded_at"),
+def customer_totals(spark: SparkSession, table: str) -> DataFrame:
+    """Current totals per customer key."""
+    return current(spark, table).select(
+        "customer_id", "lines", F.round("amount", 2).cast("double").alias("sales_amount"), "last_loaded_at"
     )
 
 
+# --- Daily sales that take corrections ---------------------------------------------------
+
+
+@dataclass(frozen=True)
+class RestatedTables:
+    """Tables of the restated daily sales in one database."""
+
+    database: str
+
+    @property
+    def totals(self) -> str:
+        return table_name(self.database, "restated_daily_totals")
+
+    @property
+    def corrections(self) -> str:
+        return table_name(self.database, "daily_sales_corrections")
+
+
+def restate_daily_sales_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    tables: RestatedTables,
+    checkpoint: str,
+    available_now: bool = True,
+    max_files_per_trigger: int = 1000,
+):
+    """Keep lines and amount per order day right, however old the lines of a file are.
+
+    Each distinct six-column line value counts once, wherever and however often it is delivered; the
+    state store remembers all of them. A batch changes only the days that its new lines belong to.
+    Days that had been reported before are logged with their old and new totals. Totals are sums over a
+    set of lines, so neither the order of the files nor their grouping matters.
+    """
+    stream = read_sales_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger)
+    dated = stream.withColumn("order_day", strict_date("order_date")).where(F.col("order_day").isNotNull())
+    lines = dated.select(*SALES_COLUMNS, "order_day").dropDuplicates(SALES_COLUMNS)
+
+    def restate(batch: DataFrame, batch_id: int) -> None:
+        totals = batch.groupBy("order_day").agg(F.count(F.lit(1)).alias("lines"), F.sum(money("price")).alias("amount"))
+        add_to_totals(totals, tables.totals, ["order_day"], year_month(F.col("order_day")), batch_id, ["lines", "amount"])
+        changed = current(spark, tables.totals).where((F.col(BATCH) == batch_id) & F.col(f"{BEFORE}.lines").isNotNull())
+        corrections = changed.select(
+            "order_day",
+            F.col(f"{BEFORE}.lines").alias("old_lines"),
+            F.col("lines").alias("new_lines"),
+            F.round(f"{BEFORE}.amount", 2).cast("double").alias("old_amount"),
+            F.round("amount", 2).cast("double").alias("new_amount"),
+        )
+        log_batch(corrections, tables.corrections, batch_id)
+
+    return _for_each_batch(lines, restate, checkpoint, available_now, "update")
+
+
+def restated_daily_sales(spark: SparkSession, tables: RestatedTables) -> DataFrame:
+    """Lines and amount per order day as known now."""
+    return current(spark, tables.totals).select("order_day", "lines", F.round("amount", 2).cast("double").alias("sales_amount"))
+
+
 # --- Daily sales with a lateness limit -----------------------------------------------------
 
 
 @dataclass(frozen=True)
-class DailyPaths:
-    """Folders of the daily sales job, all below one shared root."""
+class DailyTables:
+    """Tables of the daily sales job in one database."""
 
-    root: str
+    database: str
 
     @property
-    def partials(self) -> str:
-        return f"{self.root.rstrip('/')}/daily_partials"
+    def open_days(self) -> str:
+        """Totals of every day so far, and the latest load time seen."""
+        return table_name(self.database, "daily_running_totals")
 
     @property
     def daily(self) -> str:
-        return f"{self.root.rstrip('/')}/daily_sales"
+        return table_name(self.database, "daily_sales")
 
     @property
     def late(self) -> str:
-        return f"{self.root.rstrip('/')}/late_lines"
+        return table_name(self.database, "late_sales_lines")
 
-    @property
-    def watermarks(self) -> str:
-        return f"{self.root.rstrip('/')}/watermarks"
 
-    def prepare(self, spark: SparkSession) -> None:
-        """Create the day table empty, so the first batch can read what is already written."""
-        empty = spark.createDataFrame([], "order_day date, lines bigint, sales_amount double")
-        empty.write.mode("ignore").parquet(_batch_folder(self.daily, "init"))
+DAILY_SCHEMA = T.StructType(
+    [
+        T.StructField("order_day", T.DateType()),
+        T.StructField("lines", T.LongType()),
+        T.StructField("sales_amount", T.DoubleType()),
+        T.StructField(BATCH, T.LongType()),
+    ]
+)
+AT_END = -1  # the batch number of days that were closed because the input ended
 
 
 def _close_at(order_day: Column, max_delay_days: int) -> Column:
     return F.timestamp_add("DAY", F.lit(1 + max_delay_days), order_day.cast("timestamp_ntz"))
 
 
-def _close_days(spark: SparkSession, paths: DailyPaths, marker: str, up_to: Column | None) -> None:
-    """Write the days that are closed but not yet written, as ``batch_id=marker``.
-
-    Day totals are sums of the logged partial sums, so a replayed batch
-    recomputes the same rows and overwrites its own folder.
-    """
-    partials = read_batches(spark, paths.partials)
-    per_day = partials.groupBy("order_day").agg(
-        F.sum("lines").alias("lines"), F.sum("amount").alias("amount"), F.max("close_at").alias("close_at")
-    )
-    closed = per_day if up_to is None else per_day.where(F.col("close_at") <= up_to)
-    done = read_batches(spark, paths.daily).where(F.col("batch_id") != marker).select("order_day")
+def _close_days(spark: SparkSession, tables: DailyTables, batch_id: int, max_delay_days: int | None) -> None:
+    """Append the days whose limit has passed, or all remaining ones, to the daily table."""
+    totals = current(spark, tables.open_days)
+    closed = totals.where(F.col("lines").isNotNull())
+    if max_delay_days is not None:
+        seen = totals.select(F.max("seen")).scalar()
+        closed = closed.where(_close_at(F.col("order_day"), max_delay_days) <= F.lit(seen))
+    done = current(spark, tables.daily).where(F.col(BATCH) != batch_id).select("order_day")
     closed = closed.join(done, "order_day", "left_anti")
-    out = closed.select(
-        "order_day", F.col("lines").cast("bigint").alias("lines"), F.round("amount", 2).cast("double").alias("sales_amount")
-    )
-    out.write.mode("overwrite").parquet(_batch_folder(paths.daily, marker))
+    log_batch(closed.select("order_day", "lines", F.round("amount", 2).cast("double").alias("sales_amount")), tables.daily, batch_id)
 
 
 def daily_sales_stream(
     spark: SparkSession,
     landing_dir: str,
-    paths: DailyPaths,
+    tables: DailyTables,
     checkpoint: str,
     max_delay_days: int = 7,
     available_now: bool = True,
@@ -273,63 +326,47 @@ def daily_sales_stream(
 
     A line with a valid order date counts for its day when it was loaded
     before the day's start plus ``1 + max_delay_days`` days and the day is not
-    written yet; other lines go to
-    the late-lines table with their delay in days. Each micro-batch stores
-    per-day partial sums of its on-time lines, then advances the watermark
-    (the latest ``loaded_at`` seen; files arrive in load order) and writes
-    every day whose limit the watermark has passed and that is not yet
-    written. ``finish_daily_sales`` closes the remaining days at the end of
-    the input.
+    written yet; other lines go to the late-lines table with their delay in days. Each micro-batch adds
+    its on-time lines to the running totals, one row per day, and then appends every day whose limit the
+    latest load time has passed (files arrive in load order). ``finish_daily_sales`` closes the remaining
+    days at the end of the input.
     """
-    paths.prepare(spark)
+    ensure_partitioned(spark, tables.daily, DAILY_SCHEMA, BATCH)
     stream = read_sales_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()  # three tables are written from it
-        try:
-            store(batch, batch_id)
-        finally:
-            batch.unpersist()
-
     def store(batch: DataFrame, batch_id: int) -> None:
-        dated = batch.withColumn("order_day", strict_date("order_date")).where(F.col("order_day").isNotNull())
-        dated = dated.withColumn("close_at", _close_at(F.col("order_day"), max_delay_days))
+        dated = batch.withColumn("order_day", strict_date("order_date"))
         # A day already written stays as it is: lines of a file that comes out of load order are late too
-        written = read_batches(spark, paths.daily).where(F.col("batch_id").cast("string") != str(batch_id))
-        written = written.select("order_day").distinct().withColumn("_written", F.lit(True))
-        dated = dated.join(written, "order_day", "left")
-        on_time = (F.col("loaded_at") < F.col("close_at")) & F.col("_written").isNull()
+        written = current(spark, tables.daily).where(F.col(BATCH) != batch_id).select("order_day", F.lit(True).alias("_written"))
+        dated = dated.where(F.col("order_day").isNotNull()).join(written, "order_day", "left")
+        on_time = (F.col("loaded_at") < _close_at(F.col("order_day"), max_delay_days)) & F.col("_written").isNull()
         late = dated.where(~on_time).select(
             *SALES_COLUMNS, "file_name", "loaded_at",
             F.datediff(F.to_date("loaded_at"), F.col("order_day")).alias("delay_days"),
         )
-        late.write.mode("overwrite").parquet(_batch_folder(paths.late, batch_id))
-        partial = dated.where(on_time).groupBy("order_day").agg(
-            F.count(F.lit(1)).alias("lines"), F.sum(money("price")).alias("amount"), F.max("close_at").alias("close_at")
-        )
-        partial.write.mode("overwrite").parquet(_batch_folder(paths.partials, batch_id))
-        seen = batch.agg(F.max("loaded_at").alias("seen"))
-        seen.write.mode("overwrite").parquet(_batch_folder(paths.watermarks, batch_id))
-        # Only the last, unfinished batch is ever replayed, so every logged mark is from
-        # this batch or an earlier one.
-        up_to = read_batches(spark, paths.watermarks).select(F.max("seen")).scalar()
-        _close_days(spark, paths, str(batch_id), up_to)
+        log_batch(late, tables.late, batch_id)
+        counted = dated.where(on_time).groupBy("order_day").agg(F.count(F.lit(1)).alias("lines"), F.sum(money("price")).alias("amount"))
+        # The latest load time of all lines is kept with a day that no line has
+        clock = batch.agg(F.max("loaded_at").alias("seen")).where(F.col("seen").isNotNull())
+        clock = clock.withColumn("order_day", F.lit("0001-01-01").cast("date"))
+        totals = counted.unionByName(clock, allowMissingColumns=True)
+        add_to_totals(totals, tables.open_days, ["order_day"], year_month(F.col("order_day")), batch_id, ["lines", "amount"], ["seen"])
+        _close_days(spark, tables, batch_id, max_delay_days)
 
-    writer = _writer(stream, checkpoint, available_now).foreachBatch(process)
-    return _run(writer, available_now)
+    return _for_each_batch(stream, _kept(store), checkpoint, available_now)
 
 
-def finish_daily_sales(spark: SparkSession, paths: DailyPaths) -> None:
+def finish_daily_sales(spark: SparkSession, tables: DailyTables) -> None:
     """Close every remaining day: the input has ended, so no on-time line can still arrive."""
-    _close_days(spark, paths, "end", None)
+    _close_days(spark, tables, AT_END, None)
 
 
-def daily_sales(spark: SparkSession, paths: DailyPaths) -> DataFrame:
-    return read_batches(spark, paths.daily).drop("batch_id")
+def daily_sales(spark: SparkSession, tables: DailyTables) -> DataFrame:
+    return logged(spark, tables.daily)
 
 
-def late_lines(spark: SparkSession, paths: DailyPaths) -> DataFrame:
-    return read_batches(spark, paths.late).drop("batch_id")
+def late_lines(spark: SparkSession, tables: DailyTables) -> DataFrame:
+    return logged(spark, tables.late)
 
 
 # --- Enrichment with users and weather -------------------------------------------------------
@@ -339,42 +376,34 @@ def enrich_sales_stream(
     spark: SparkSession,
     landing_dir: str,
     user_table: str,
-    table_path: str,
+    weather_table: str,
+    table: str,
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int = 1000,
 ):
-    """Append arriving lines of known customers, enriched with profile and weather, to usersales.
+    """Append arriving lines of known customers, enriched with profile and weather, to ``table``.
 
-    ``user_table`` names a catalog table with one row per user: id, name, city
-    and the ``Weather`` label at the user's location. Every micro-batch reads
-    it anew, so users stored between two batches count from the next one on.
-    A hot customer's lines are dealt over several tasks.
+    ``user_table`` holds user records as fetched and ``weather_table`` one reply per location. Every
+    micro-batch reads both anew, so what is stored between two batches counts from the next one on.
+    Only users with a line in the batch are looked up, and a hot customer's lines are dealt over
+    several tasks. Read the result with ``logged``.
     """
     stream = read_sales_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger)
 
-    def enrich(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()  # finding hot customers reads it as well
-        try:
-            store(batch, batch_id)
-        finally:
-            batch.unpersist()
-
     def store(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        session.catalog.refreshTable(user_table)
-        users = session.table(user_table).select("id", "name", "city", "Weather")
         keyed = batch.withColumn("id", customer_key("customer_id"))
+        buyers = keyed.where(F.col("id").isNotNull()).select("id").distinct()
+        records = current(spark, user_table).join(buyers, "id", "left_semi")
+        users = current_users(
+            records, "name", city=F.col("address.city"), lat=F.col("address.geo.lat"), lng=F.col("address.geo.lng")
+        )
+        users = label_users(users, labels_by_location(current(spark, weather_table)), "lat", "lng").select("id", "name", "city", "Weather")
         joined = spread_join(keyed, users, ["id"], SALES_COLUMNS, "inner")
         out = joined.select(
             "id", "name", "city", "order_id", "product_id",
             num("quantity").alias("quantity"), num("price").alias("price"), "order_date", "Weather",
         )
-        out.write.mode("overwrite").parquet(_batch_folder(table_path, batch_id))
-
-    writer = _writer(stream, checkpoint, available_now).foreachBatch(enrich)
-    return _run(writer, available_now)
-
+        log_batch(out, table, batch_id)
 
-def enriched_sales(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_batches(spark, table_path).drop("batch_id")
+    return _for_each_batch(stream, _kept(store), checkpoint, available_now)
