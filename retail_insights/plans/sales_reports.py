@@ -75,6 +75,36 @@ FROM order_rows GROUP BY 1
 """
 
 
+def sales_period_totals(sales: DataFrame) -> DataFrame:
+    """Lines, amount and quantity per month, per quarter and in total, from one scan.
+
+    ``level`` tells which of them a row is. Years are merged and unreadable dates have a NULL period. Lines are
+    summed per month first; grouping sets then form all levels from those few rows, so the levels always agree.
+    """
+    months = sales.groupBy(_month(sales).alias("month")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(money("price")).alias("amount"), F.sum(num("quantity")).alias("quantity")
+    )
+    months = months.withColumn("quarter", F.ceil(F.col("month") / 3).cast("int"))
+    levels = months.groupingSets([["month"], ["quarter"], []], "month", "quarter").agg(
+        F.grouping_id("month", "quarter").alias("_set"),
+        F.sum("lines").alias("lines"),
+        money_total(F.col("amount")).alias("sales_amount"),
+        F.sum("quantity").alias("quantity"),
+    )
+    level = F.when(F.col("_set") == 1, "month").when(F.col("_set") == 2, "quarter").otherwise("total")
+    return levels.select(level.alias("level"), F.coalesce("month", "quarter").alias("period"), "lines", "sales_amount", "quantity")
+
+
+SALES_PERIOD_TOTALS_SQL = f"""
+WITH {SALES_CTE},
+levels AS (SELECT 'month' AS level, month(odate) AS period, amount, qty FROM sales
+           UNION ALL SELECT 'quarter', quarter(odate), amount, qty FROM sales
+           UNION ALL SELECT 'total', NULL, amount, qty FROM sales)
+SELECT level, CAST(period AS INTEGER) AS period, count(*) AS lines, {cents_sql('sum(amount)')} AS sales_amount, sum(qty) AS quantity
+FROM levels GROUP BY level, period
+"""
+
+
 def monthly_sales_quantity(sales: DataFrame) -> DataFrame:
     """Quantity sold per calendar month of the year, years merged."""
     return sales.groupBy(_month(sales).alias("month")).agg(F.sum(num("quantity")).alias("total_sales_monthly"))
@@ -441,6 +471,10 @@ def run_quarterly_sales_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarterly_sales_amount(tables.order_rows(spark, data_dir))
 
 
+def run_sales_period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales_period_totals(tables.order_rows(spark, data_dir))
+
+
 def run_monthly_sales_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_sales_quantity(tables.order_rows(spark, data_dir))
 

@@ -136,7 +136,6 @@ def publish_release(spark: SparkSession, database: str, builds: Mapping[str, Bui
     before the last table is complete changes none of the published ones, and a run on the same input
     replaces them by the same rows.
     """
-    restore_release(spark, database)
     written: dict[str, DataFrame] = {}
     folders = []
     for table, build in builds.items():
@@ -157,10 +156,9 @@ def restore_release(spark: SparkSession, database: str) -> None:
     """
     for table, folder in _released_folders(spark, database):
         name = table_name(database, table)
-        location = ""
-        if spark.catalog.tableExists(name):
-            location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").select("data_type").scalar() or ""
-        if _written_at(location) < _written_at(folder):
+        described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'") if spark.catalog.tableExists(name) else None
+        location = described.first() if described is not None else None
+        if location is None or _written_at(location["data_type"]) < _written_at(folder):
             _point_table(spark, name, folder)
 
 

@@ -2,7 +2,8 @@
 
 The folder holds ``order_rows`` (classic sales export lines), ``order_rows_ext``
 (newer layout), ``user_profiles`` (profile-service records), ``weather_replies``
-(weather-service replies) and ``products`` (the catalogue), one ``<name>.parquet`` each.
+(weather-service replies), ``weather_history`` (replies about past days) and ``products`` (the catalogue),
+one ``<name>.parquet`` each.
 Parquet lets Spark prune columns and push filters into the scan, so the
 readers select nothing themselves.
 """
@@ -15,6 +16,7 @@ ORDER_ROWS = "order_rows"
 ORDER_ROWS_EXT = "order_rows_ext"
 USER_PROFILES = "user_profiles"
 WEATHER_REPLIES = "weather_replies"
+WEATHER_HISTORY = "weather_history"
 PRODUCTS = "products"
 
 
@@ -38,5 +40,9 @@ def weather_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, WEATHER_REPLIES)
 
 
+def weather_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, WEATHER_HISTORY)
+
+
 def products(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, PRODUCTS)
