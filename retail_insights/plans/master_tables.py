@@ -131,10 +131,15 @@ def user_sales_view(users: DataFrame, sales: DataFrame, weather: DataFrame) -> D
 # --- Landing ------------------------------------------------------------------------
 
 
-def land_sales_csv(spark: SparkSession, csv_path: str | list[str], database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Store daily sales CSV files unchanged as ``salesmaster``; returns the stored table."""
+def land_sales_csv(
+    spark: SparkSession, csv_path: str | list[str], database: str = DEFAULT_DATABASE, breaks_in_fields: bool = True
+) -> DataFrame:
+    """Store daily sales CSV files unchanged as ``salesmaster``; returns the stored table.
+
+    Say ``breaks_in_fields=False`` where no field holds a line break, so that large files are read in parallel.
+    """
     ensure_database(spark, database)
-    return save_table(read_sales_csv(spark, csv_path), table_name(database, "salesmaster"))
+    return save_table(read_sales_csv(spark, csv_path, breaks_in_fields=breaks_in_fields), table_name(database, "salesmaster"))
 
 
 def land_user_profiles(spark: SparkSession, json_path: str | list[str], database: str = DEFAULT_DATABASE) -> DataFrame:

@@ -36,14 +36,19 @@ JSON_OPTIONS = {
 }
 
 
-def read_sales_csv(spark: SparkSession, path: str | list[str], schema: T.StructType = SALES_TEXT_SCHEMA) -> DataFrame:
+def read_sales_csv(
+    spark: SparkSession, path: str | list[str], schema: T.StructType = SALES_TEXT_SCHEMA, breaks_in_fields: bool = True
+) -> DataFrame:
     """Sales lines from CSV files with a header, every column as text.
 
+    With ``breaks_in_fields`` a quoted field may hold a line break, and one task reads each file. Say False
+    where the export never writes such fields: large files are then split over many tasks.
+
     The header must name the declared columns (checked, not assumed, so a file
     of another layout fails instead of shifting columns). An empty field reads
     as NULL; nothing is trimmed or re-cased.
     """
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("enforceSchema", "false").csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS).option("enforceSchema", "false").option("multiLine", breaks_in_fields).csv(path)
 
 
 def read_json_records(spark: SparkSession, path: str | list[str], schema: T.StructType = USER_SCHEMA) -> DataFrame:

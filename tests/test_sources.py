@@ -118,3 +118,18 @@ def test_json_records_fail_loudly_when_a_page_never_answers(spark):
     urls = spark.createDataFrame([("https://users.invalid/list?page=9",)], "url string")
     with pytest.raises(Exception):
         fetch_json_records(urls, fetch=ListingService(), retries=1, backoff=0.0).collect()
+
+
+def test_large_sales_files_without_breaks_in_fields_are_split(spark, scratch):
+    path = os.path.join(scratch, "large.csv")
+    with open(path, "w") as out:
+        out.write("order_id,customer_id,product_id,quantity,price,order_date\n")
+        out.writelines(f'{i},"1, 2",,"",{i}.50,2024-01-01\n' for i in range(20_000))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        whole, split = (read_sales_csv(spark, path, breaks_in_fields=b) for b in (True, False))
+        assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+        assert split.count() == 20_000 and whole.exceptAll(split).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
