@@ -27,8 +27,10 @@ from pyspark.sql import functions as F
 SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 # ASCII digits only.
 DIGITS = r"^[0-9]+\z"
-# A plain or scientific decimal number, e.g. 12, -3.5, .5, 5., 1e2.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# A character that no plain or scientific decimal number (12, -3.5, .5, 5., 1e2) holds.
+# Casts also take line breaks, type letters and digits of other scripts; of text without such
+# characters they take exactly these numbers.
+NOT_IN_NUMBERS = r"[^0-9+.eE-]"
 # Calendar date text in the export's only valid layout.
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Price as the export should write it: optional minus, digits, up to two decimals.
@@ -66,23 +68,24 @@ def customer_key(c: str | Column = "customer_id") -> Column:
 def money(c: str | Column = "price") -> Column:
     """Trimmed text as an exact decimal amount, NULL if unreadable or too large."""
     t = trimmed(c)
-    return F.when(t.rlike(DECIMAL_NUMBER), t.try_cast(MONEY_TYPE))
+    return F.when(~t.rlike(NOT_IN_NUMBERS), t.try_cast(MONEY_TYPE))
 
 
 def num(c: str | Column = "quantity") -> Column:
     """Trimmed text as a double, NULL unless it is a plain or scientific number."""
     t = trimmed(c)
-    return F.when(t.rlike(DECIMAL_NUMBER), t.try_cast("double"))
+    return F.when(~t.rlike(NOT_IN_NUMBERS), t.try_cast("double"))
 
 
 def whole(c: str | Column) -> Column:
     """Trimmed text read as a decimal number, truncated toward zero to int."""
     t = trimmed(c)
     # Digits before the point are the answer unless an exponent moves it; a cast would round
-    plain = F.regexp_extract(t, r"^[+-]?[0-9]*", 0)
+    plain = F.substring_index(t, ".", 1)
     integer = F.when(plain.isin("", "+", "-"), F.lit(0)).otherwise(plain.try_cast("int"))
     moved = t.try_cast("decimal(38,18)").try_cast("int")
-    return F.when(t.rlike(DECIMAL_NUMBER), F.when(t.rlike("[eE]"), moved).otherwise(integer))
+    has_exponent = t.contains("e") | t.contains("E")
+    return F.when(num(c).isNotNull(), F.when(has_exponent, moved).otherwise(integer))
 
 
 def strict_date(c: str | Column = "order_date") -> Column:
