@@ -14,7 +14,8 @@ The join is exact and works on globally ordered sets, rarest n-gram first:
    cannot reach the overlap needed. Sets of up to ``WHOLE_SETS`` n-grams are in the tree as a whole,
    so their overlap is exact there; of the other pairs, those that pass are compared in full.
 
-No step lists all pairs of a group. N-grams that are very common in a small sample of texts skip
+No step lists all pairs of a group. The number of buckets follows the length of all texts, so what one
+task holds at a time stays the same as the table grows. N-grams that are very common in a small sample of texts skip
 the counting in step 1 and come last in the order, which changes the work but not the result.
 
 Odd rows: texts without words, null texts and rows without an id have an empty set and no links.
@@ -41,6 +42,9 @@ GROUP_ROWS = 2000
 WHOLE_SETS = 200
 ITEM_BITS = 40
 COMMON = 65_535
+BUCKET_BYTES = 8 << 20  # text whose n-grams one bucket takes
+MOST_BUCKETS = 1 << 23  # as many as fit beside ITEM_BITS
+MOST_TASKS = 10_000
 
 
 def ngram_hashes(text: str | None, words_per_gram: int = 5) -> np.ndarray:
@@ -107,11 +111,14 @@ def _deal_out(buckets: int, words_per_gram: int, common: np.ndarray):
             is_common = np.isin(items, common)
             rows = []
             home = _home(ids, buckets)
-            for b in np.unique(home).tolist():
-                mine = home == b
-                chosen = mine[owner] & is_common
-                held = np.bincount(owner[chosen], minlength=len(ids))[mine]
-                rows.append(_part(b, 1, ids[mine], np.stack([sizes[mine], held]), items[chosen]))
+            by_home = np.argsort(home, kind="stable")
+            held = np.bincount(owner[is_common], minlength=len(ids))[by_home]
+            chosen = items[is_common][np.argsort(np.argsort(by_home)[owner[is_common]], kind="stable")]
+            ends = np.append(0, held.cumsum())
+            cuts = np.flatnonzero(np.diff(home[by_home], prepend=-1)).tolist() + [len(ids)]
+            for a, b in zip(cuts, cuts[1:]):
+                mine = by_home[a:b]
+                rows.append(_part(int(home[mine[0]]), 1, ids[mine], np.stack([sizes[mine], held[a:b]]), chosen[ends[a] : ends[b]]))
             items, owner = items[~is_common], owner[~is_common]
             bucket = items >> ITEM_BITS
             order = np.argsort(bucket, kind="stable")
@@ -307,10 +314,12 @@ def _group_pairs(threshold: float):
     return find
 
 
-def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Edges ``a, b`` that connect exactly the sets of ``doc, n, items`` that links connect."""
+def similar_sets(sets: DataFrame, threshold: Fraction, parts: int) -> DataFrame:
+    """Edges ``a, b`` that connect exactly the sets of ``doc, n, items`` that links connect.
+
+    Groups are searched in ``parts`` lots.
+    """
     share = float(threshold)
-    parts = 4 * int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     allowed = F.floor(F.col("n") * (threshold.denominator - threshold.numerator) / threshold.denominator).cast("int")
     # Unshared n-grams are the rarest, so they take the first places
     taken = F.greatest(allowed + 1 - (F.col("n") - F.size("items")).cast("int"), F.lit(0))
@@ -362,12 +371,14 @@ def near_duplicate_groups(
     """``doc``, ``n_shingles`` and ``component_id``, the smallest id reachable by links, per document id."""
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    common = common_items(texts, docs.count(), buckets, words_per_gram)
+    total, length = texts.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    buckets = min(MOST_BUCKETS, max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-length // BUCKET_BYTES)))
+    tasks = min(buckets, MOST_TASKS)
+    common = common_items(texts, total, buckets, words_per_gram)
     dealt = texts.mapInArrow(_deal_out(buckets, words_per_gram, common), PARTS)
-    counted = dealt.groupBy("bucket").applyInArrow(_count_shared(buckets), PARTS)
-    sized = counted.groupBy("bucket").applyInArrow(_put_together(threshold), "doc long, n long, items array<bigint>").checkpoint()
+    counted = dealt.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(_count_shared(buckets), PARTS)
+    sized = counted.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(_put_together(threshold), "doc long, n long, items array<bigint>").checkpoint()
     # Sets are equal if nothing in them is unshared and the shared n-grams are the same
     listed = F.md5(F.array_join(F.col("items").cast("array<string>"), ",").cast("binary"))
     whole = F.size("items") == F.col("n")
@@ -375,7 +386,7 @@ def near_duplicate_groups(
     same = able.groupBy("digest", "n").agg(F.min("doc").alias("low"))
     copies = able.select("doc", "digest", "n").join(same, ["digest", "n"]).where("doc <> low")
     sets = able.join(same.select(F.col("low").alias("doc")), "doc", "left_semi").select("doc", "n", "items").checkpoint()
-    links = similar_sets(sets, threshold).union(copies.select(F.col("low").alias("a"), F.col("doc").alias("b")))
+    links = similar_sets(sets, threshold, 4 * buckets).union(copies.select(F.col("low").alias("a"), F.col("doc").alias("b")))
     groups = connected_components(links).withColumnRenamed("node", "doc")
     return sized.select("doc", F.col("n").alias("n_shingles")).join(groups, "doc", "left").select(
         "doc", "n_shingles", F.coalesce("component", "doc").alias("component_id")
