@@ -6,8 +6,8 @@ their risk that the toxic ones among them cause, by the class prior; where that
 negative risk would fall below zero, the step goes the other way, which keeps a flexible model from
 fitting noise. The classifier is a sparse logistic model over the words of a text, in numpy.
 
-It is fitted on at most ``MOST_POSITIVE`` toxic and about ``MOST_UNLABELLED`` other texts, chosen by
-a hash of the id. Every text is scored whole.
+It is fitted on a bounded number of toxic and of other texts, chosen by a hash of the id; both bounds are
+parameters of ``train_toxicity``. Every text is scored whole.
 
 Odd rows: null and empty texts have no words and get the score of the bias alone. Without any toxic
 example, or without documents, every score is 0.
@@ -29,8 +29,6 @@ from retail_insights.llm.language_id import words_of
 from retail_insights.llm.tables import documents, fold, slices
 from retail_insights.sources.tables import read_table
 
-MOST_POSITIVE = 2000
-MOST_UNLABELLED = 8000
 LEAST_TEXTS = 5
 
 
@@ -87,10 +85,13 @@ def fit_pu(
     return PuClassifier({int(words[i]): float(weights[i]) for i in used}, float(bias))
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, prior: float | None = None) -> PuClassifier:
+def train_toxicity(
+    docs: DataFrame, labels: DataFrame, prior: float | None = None, most_positive: int = 2000, most_unlabelled: int = 8000
+) -> PuClassifier:
     """Learn from ``doc_id, text`` and ``doc_id, toxic``, 1 marking confirmed examples.
 
-    ``prior`` defaults to the share of toxic ones among the labelled rows.
+    ``prior`` defaults to the share of toxic ones among the labelled rows. At most ``most_positive`` confirmed
+    and about ``most_unlabelled`` other texts are learned from, since they are fitted in one process.
     """
 
     def keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,10 +104,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, prior: float | None = Non
     if not toxic or not total:
         return fit_pu([], [], 0)
     confirmed = labels.where(F.col("toxic") == 1).select("doc_id").distinct()
-    confirmed = confirmed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_POSITIVE).withColumn("toxic", F.lit(True))
-    # At most MOST_POSITIVE ids are sent to every task, so that no text is shuffled
+    confirmed = confirmed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_positive).withColumn("toxic", F.lit(True))
+    # At most most_positive ids are sent to every task, so that no text is shuffled
     rows = docs.select("doc_id", "text").join(F.broadcast(confirmed), "doc_id", "left")
-    other = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_000)) < 1_000_000 * min(1.0, MOST_UNLABELLED / total)
+    other = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_000)) < 1_000_000 * min(1.0, most_unlabelled / total)
     sample = rows.where(F.col("toxic") | other).select(F.coalesce("toxic", F.lit(False)).alias("toxic"), "text")
     table = sample.mapInArrow(keys, "toxic boolean, words array<bigint>").toArrow()
     sets = [(is_toxic, np.asarray(w.values).view(np.uint64)) for is_toxic, w in zip(table["toxic"].to_pylist(), table["words"])]
