@@ -220,7 +220,9 @@ def test_quality_rules_separate_noise(spark):
     assert quality_rules.train_quality(docs, labels.limit(0)).rules == {}
 
 
-def test_near_copies_equal_brute_force(spark):
+@pytest.mark.parametrize("bucket_bytes", [ngram_join.BUCKET_BYTES, 2000])
+def test_near_copies_equal_brute_force(spark, monkeypatch, bucket_bytes):
+    monkeypatch.setattr(ngram_join, "BUCKET_BYTES", bucket_bytes)
     rng = random.Random(9)
     bases = [[rng.choice("abcdefghij") + str(rng.randint(0, 99)) for _ in range(n)] for n in (3, 8, 40, 60, 300)]
     passage = [f"p{i}" for i in range(25)]
