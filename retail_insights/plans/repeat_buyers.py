@@ -8,10 +8,10 @@ happened next is already known; a logistic regression learns from those days and
 from __future__ import annotations
 
 import datetime
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,11 +59,14 @@ def predict_repeat_buyers(
     earlier = [as_of - datetime.timedelta(days=horizon_days * n) for n in range(1, lessons + 1)]
     vector = VectorAssembler(inputCols=HABITS, outputCol="habits")
     examples = vector.transform(buying_habits(days, F.array(*map(F.lit, earlier)), horizon_days))
-    now = vector.transform(buying_habits(days, F.array(F.lit(as_of)), horizon_days))
+    now = buying_habits(days, F.array(F.lit(as_of)), horizon_days)
     if examples.isEmpty():
         return now.select("customer_id", F.lit(0.5).alias("buy_probability"))
     model = LogisticRegression(featuresCol="habits", labelCol="bought", regParam=1e-3, maxIter=50).fit(examples.select("habits", "bought"))
-    return model.transform(now).select("customer_id", F.get(vector_to_array("probability"), 1).alias("buy_probability"))
+    # Applied as plain columns: the fitted model refers to its session, which tasks cannot be sent once it holds an Observation
+    weighted = [F.col(habit) * weight for habit, weight in zip(HABITS, model.coefficients.toArray().tolist())]
+    total = reduce(Column.__add__, weighted, F.lit(float(model.intercept)))
+    return now.select("customer_id", (1 / (1 + F.exp(-total))).alias("buy_probability"))
 
 
 def run_predict_repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:

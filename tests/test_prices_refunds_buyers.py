@@ -3,6 +3,9 @@
 import datetime
 import random
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from retail_insights.plans.refunds import match_refunds
 from retail_insights.plans.repeat_buyers import predict_repeat_buyers
 from retail_insights.plans.suspect_prices import monthly_sales_without_suspects, suspect_prices
@@ -78,3 +81,12 @@ def test_repeat_buyers_without_history(spark):
     # Nobody ever came back
     rows = [(str(m), str(m), "p", "1", f"2023-{m:02d}-01") for m in range(1, 13)]
     assert all(r[1] < 0.01 for r in predict_repeat_buyers(lines(spark, rows)).collect())
+
+
+def test_repeat_buyers_after_an_observation_in_the_session(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    rows = [(str(m), str(c), "p", "1", f"2024-{m:02d}-01") for c in (1, 2) for m in range(1, 10 if c == 1 else 3)]
+    got = {r[0]: r[1] for r in predict_repeat_buyers(lines(spark, rows)).collect()}
+    assert got[1] > got[2]
