@@ -40,7 +40,7 @@ def fetch_json_records(
         for batch in batches:
             bodies = []
             for url in batch["url"]:
-                body = request_with_retries(fetch, url, timeout, retries, backoff)
+                [body] = request_with_retries(fetch, [url], timeout, retries, backoff)
                 if body is None:
                     raise FetchFailed("a listing page gave no reply after retries")
                 bodies.append(body)

@@ -3,8 +3,9 @@
 Each distinct location is requested once per run, from the Python workers of
 the partition that holds it, so requests run in parallel across the cluster
 and the partition count bounds how many are in flight. Every request has a
-timeout and a bounded number of retries with back-off; a location that still
-fails gives ``ok = false`` and NULL weather instead of ending the job. The
+timeout and a bounded number of retries with back-off. Failed requests wait
+together, behind the other requests of their batch, so that many unknown places
+cost no more waiting than one. A location that still fails gives ``ok = false`` and NULL weather instead of ending the job. The
 access key goes into the request only: it is never written to a column, and
 error text is not kept.
 
@@ -20,7 +21,7 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -43,18 +44,32 @@ def weather_url(base_url: str, lat: object, lon: object, api_key: str) -> str:
     return f"{base_url}weather?{query}"
 
 
-def request_with_retries(fetch: Fetch, url: str, timeout: float, retries: int, backoff: float) -> str | None:
-    """The reply body, or None once ``retries`` further attempts have failed too."""
+def may_recover(error: Exception) -> bool:
+    """A wrong key or unknown address stays wrong; busy and failing servers may recover."""
+    return not isinstance(error, urllib.error.HTTPError) or error.code == 429 or error.code >= 500
+
+
+def request_with_retries(fetch: Fetch, urls: Sequence[str], timeout: float, retries: int, backoff: float) -> list[str | None]:
+    """The reply body of each URL, or None once ``retries`` further attempts have failed too.
+
+    Each further attempt is made for all failed URLs after one common wait.
+    """
+    bodies: list[str | None] = [None] * len(urls)
+    waiting = list(range(len(urls)))
     for attempt in range(retries + 1):
-        try:
-            return fetch(url, timeout)
-        except Exception as error:
-            # A wrong key or unknown address stays wrong; busy and failing servers may recover
-            if isinstance(error, urllib.error.HTTPError) and error.code != 429 and error.code < 500:
-                return None
-            if attempt < retries:
-                time.sleep(backoff * (2**attempt))
-    return None
+        failed = []
+        for i in waiting:
+            try:
+                bodies[i] = fetch(urls[i], timeout)
+            except Exception as error:
+                if may_recover(error):
+                    failed.append(i)
+        waiting = failed
+        if not waiting:
+            break
+        if attempt < retries:
+            time.sleep(backoff * (2**attempt))
+    return bodies
 
 
 def fetch_weather(
@@ -79,10 +94,8 @@ def fetch_weather(
 
     def request_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            bodies = [
-                request_with_retries(fetch, weather_url(base_url, lat, lon, api_key), timeout, retries, backoff)
-                for lat, lon in zip(batch["lat"], batch["lon"])
-            ]
+            urls = [weather_url(base_url, lat, lon, api_key) for lat, lon in zip(batch["lat"], batch["lon"])]
+            bodies = request_with_retries(fetch, urls, timeout, retries, backoff)
             yield pd.DataFrame(
                 {"lat": batch["lat"], "lon": batch["lon"], "ok": [b is not None for b in bodies], "body": bodies}
             )

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retail_insights.sources.files import read_json_records, read_sales_csv
-from retail_insights.sources.weather_service import fetch_weather
+from retail_insights.sources.weather_service import fetch_weather, request_with_retries
 
 
 def test_csv_keeps_text_exactly(spark, scratch):
@@ -86,6 +86,22 @@ def test_fetch_retries_and_reports_failures_without_the_key(spark):
     assert all(secret not in str(r) for r in got.values())
 
 
+def test_failed_requests_wait_together(monkeypatch):
+    waits, asked = [], []
+    monkeypatch.setattr("retail_insights.sources.weather_service.time.sleep", waits.append)
+
+    def unknown_or_slow(url, timeout):
+        """A made-up service: odd places are unknown, place 0 answers at the third try."""
+        asked.append(url)
+        if int(url) % 2 or (url == "0" and asked.count("0") < 3):
+            raise TimeoutError("timed out")
+        return f"reply {url}"
+
+    bodies = request_with_retries(unknown_or_slow, [str(n) for n in range(100)], 1.0, retries=2, backoff=0.5)
+    assert bodies == [None if n % 2 else f"reply {n}" for n in range(100)]
+    assert waits == [0.5, 1.0] and asked.count("1") == 3 and asked.count("2") == 1
+
+
 class ListingService:
     """A made-up user-profile service with two pages, one answering only on the second try."""
 
