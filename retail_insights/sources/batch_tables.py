@@ -24,18 +24,18 @@ PART = "part"
 BEFORE = "before"
 
 
-def ensure_partitioned(spark: SparkSession, name: str, schema: T.StructType, part: str) -> None:
+def ensure_partitioned(spark: SparkSession, name: str, schema: T.StructType, *parts: str) -> None:
     """Create the table if the session does not know it; rows in its folder are kept.
 
     Writing to it replaces only the partitions that the written rows belong to.
     """
     if spark.catalog.tableExists(name):
         return
-    fields = [f for f in schema.fields if f.name != part] + [schema[part]]
+    fields = [f for f in schema.fields if f.name not in parts] + [schema[p] for p in parts]
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
     spark.sql(
         f"CREATE TABLE {name} ({columns}) USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
-        f"PARTITIONED BY (`{part}`) LOCATION '{table_path(spark, name)}/by_{part}'"
+        f"PARTITIONED BY ({', '.join(f'`{p}`' for p in parts)}) LOCATION '{table_path(spark, name)}/by_{'_'.join(parts)}'"
     )
 
 
@@ -45,16 +45,16 @@ def current(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def replace_partitions(df: DataFrame, name: str, part: str) -> None:
+def replace_partitions(df: DataFrame, name: str, *parts: str) -> None:
     """Write ``df`` in place of the partitions that its rows belong to."""
-    ensure_partitioned(df.sparkSession, name, df.schema, part)
+    ensure_partitioned(df.sparkSession, name, df.schema, *parts)
     columns = df.sparkSession.table(name).columns
     df.select(*columns).write.mode("overwrite").insertInto(name)
 
 
-def log_batch(df: DataFrame, name: str, batch_id: int) -> None:
-    """Store the rows of one batch; a repeated batch replaces what it stored before."""
-    replace_partitions(df.withColumn(BATCH, F.lit(batch_id).cast("long")), name, BATCH)
+def log_batch(df: DataFrame, name: str, batch_id: int, *parts: str) -> None:
+    """Store the rows of one batch, further parted by ``parts``; a repeated batch replaces what it stored before."""
+    replace_partitions(df.withColumn(BATCH, F.lit(batch_id).cast("long")), name, BATCH, *parts)
 
 
 def logged(spark: SparkSession, name: str) -> DataFrame:

@@ -19,16 +19,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.parsing import customer_key, money, num, strict_date, year_month
+from ..functions.parsing import customer_key, money, num, order_year_month, strict_date, year_month
 from ..operators.joins import spread_join
 from ..operators.users import current_users
 from ..operators.weather import label_users, labels_by_location
-from ..sources.batch_tables import BATCH, BEFORE, add_to_totals, current, ensure_partitioned, log_batch, logged
+from ..sources.batch_tables import BATCH, BEFORE, PART, add_to_totals, current, ensure_partitioned, log_batch, logged
 from ..sources.catalog import table_name, table_path
 from ..sources.files import CSV_OPTIONS
 from ..sources.schemas import SALES_COLUMNS, SALES_TEXT_SCHEMA
@@ -59,6 +60,7 @@ def read_sales_stream(
     Files are taken oldest first by modification time. Columns: the six text
     columns, then ``file_name`` and ``loaded_at``.
     """
+    folder, _, files = pattern.rpartition("/")
     stream = (
         spark.readStream.schema(schema)
         .options(**CSV_OPTIONS)
@@ -67,7 +69,9 @@ def read_sales_stream(
         .option("latestFirst", "false")
         # File times are delivery times; a backfill may deliver old files, so none is too old.
         .option("maxFileAge", "36500d")
-        .csv(f"{landing_dir.rstrip('/')}/{pattern}")
+        # A folder is listed at once; a pattern in the path would make a root of every file
+        .option("pathGlobFilter", files)
+        .csv(f"{landing_dir.rstrip('/')}/{folder}")
     )
     return stream.select(
         *schema.fieldNames(),
@@ -82,9 +86,9 @@ def _writer(df: DataFrame, checkpoint: str, available_now: bool):
 
 
 def _for_each_batch(
-    df: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool, mode: str = "append"
+    df: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool
 ):
-    query = _writer(df, checkpoint, available_now).outputMode(mode).foreachBatch(process).start()
+    query = _writer(df, checkpoint, available_now).outputMode("append").foreachBatch(process).start()
     if available_now:
         query.awaitTermination()
     return query
@@ -131,6 +135,32 @@ def ingest_sales_files(
 # --- First deliveries only ---------------------------------------------------------------
 
 
+def log_new_lines(batch: DataFrame, table: str, batch_id: int) -> None:
+    """Store the lines of a batch that no earlier batch has stored, each from its earliest copy.
+
+    Copies are equal in the six data columns, NULL equal to NULL. Lines lie in partitions by order month, those
+    without a readable date in one of their own, so a batch is compared with the months it has lines of, not with
+    everything ever delivered. ``table`` is all that is remembered of earlier batches.
+    """
+    spark = batch.sparkSession
+    first = F.min(F.struct("loaded_at", "file_name")).alias("first")
+    firsts = batch.groupBy(*SALES_COLUMNS).agg(first).select(*SALES_COLUMNS, "first.file_name", "first.loaded_at")
+    firsts = firsts.withColumn(PART, F.coalesce(order_year_month("order_date"), F.lit("none"))).persist()
+    try:
+        ensure_partitioned(spark, table, firsts.withColumn(BATCH, F.lit(batch_id).cast("long")).schema, BATCH, PART)
+        months = [row[0] for row in firsts.select(PART).distinct().collect()]  # at most one value per partition
+        earlier = current(spark, table).where((F.col(BATCH) != batch_id) & F.col(PART).isin(months)).alias("earlier")
+        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"earlier.{c}")) for c in [*SALES_COLUMNS, PART]]
+        log_batch(firsts.alias("new").join(earlier, reduce(Column.__and__, same), "left_anti"), table, batch_id, PART)
+    finally:
+        firsts.unpersist()
+
+
+def new_lines(spark: SparkSession, table: str) -> DataFrame:
+    """The lines that ``log_new_lines`` has stored, each once."""
+    return logged(spark, table).drop(PART)
+
+
 def dedup_sales_files(
     spark: SparkSession,
     landing_dir: str,
@@ -141,29 +171,11 @@ def dedup_sales_files(
 ):
     """Append only the first delivery of each six-column line value, however late a copy comes.
 
-    A streaming aggregate per line value keeps, in the state store, the
-    earliest (loaded_at, file_name) seen and the batch times the value was
-    first and last seen. Each micro-batch reports the values it touched; those
-    first seen in this batch are new and are appended with their earliest
-    copy, so copies inside one batch resolve exactly and later copies are
-    dropped. The state holds one entry per distinct line value. Read the result with ``logged``.
+    Copies inside one batch resolve to the earliest one; copies of lines stored by an earlier batch are
+    dropped. Read the result with ``new_lines``.
     """
     stream = read_sales_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger)
-    # In a stream, current_timestamp() is the micro-batch's time.
-    stamped = stream.withColumn("batch_time", F.current_timestamp())
-    firsts = stamped.groupBy(*SALES_COLUMNS).agg(
-        F.min(F.struct("loaded_at", "file_name")).alias("first"),
-        F.min("batch_time").alias("seen_first"),
-        F.max("batch_time").alias("seen_last"),
-    )
-
-    def append_new(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col("seen_first") == F.col("seen_last")).select(
-            *SALES_COLUMNS, F.col("first.file_name").alias("file_name"), F.col("first.loaded_at").alias("loaded_at")
-        )
-        log_batch(new, table, batch_id)
-
-    return _for_each_batch(firsts, append_new, checkpoint, available_now, "update")
+    return _for_each_batch(stream, lambda batch, batch_id: log_new_lines(batch, table, batch_id), checkpoint, available_now)
 
 
 # --- Running totals per customer ---------------------------------------------------------
@@ -255,7 +267,7 @@ def restate_daily_sales_stream(
         )
         log_batch(corrections, tables.corrections, batch_id)
 
-    return _for_each_batch(lines, restate, checkpoint, available_now, "update")
+    return _for_each_batch(lines, restate, checkpoint, available_now)
 
 
 def restated_daily_sales(spark: SparkSession, tables: RestatedTables) -> DataFrame:
