@@ -226,6 +226,11 @@ class RestatedTables:
 
     database: str
 
+    @property
+    def lines(self) -> str:
+        """Every distinct line that counts."""
+        return table_name(self.database, "restated_lines")
+
     @property
     def totals(self) -> str:
         return table_name(self.database, "restated_daily_totals")
@@ -245,17 +250,18 @@ def restate_daily_sales_stream(
 ):
     """Keep lines and amount per order day right, however old the lines of a file are.
 
-    Each distinct six-column line value counts once, wherever and however often it is delivered; the
-    state store remembers all of them. A batch changes only the days that its new lines belong to.
+    Each distinct six-column line value counts once, wherever and however often it is delivered; a
+    table remembers all of them. A batch changes only the days that its new lines belong to.
     Days that had been reported before are logged with their old and new totals. Totals are sums over a
     set of lines, so neither the order of the files nor their grouping matters.
     """
     stream = read_sales_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger)
-    dated = stream.withColumn("order_day", strict_date("order_date")).where(F.col("order_day").isNotNull())
-    lines = dated.select(*SALES_COLUMNS, "order_day").dropDuplicates(SALES_COLUMNS)
+    dated = stream.where(strict_date("order_date").isNotNull())
 
     def restate(batch: DataFrame, batch_id: int) -> None:
-        totals = batch.groupBy("order_day").agg(F.count(F.lit(1)).alias("lines"), F.sum(money("price")).alias("amount"))
+        log_new_lines(batch, tables.lines, batch_id)
+        lines = current(spark, tables.lines).where(F.col(BATCH) == batch_id).withColumn("order_day", strict_date("order_date"))
+        totals = lines.groupBy("order_day").agg(F.count(F.lit(1)).alias("lines"), F.sum(money("price")).alias("amount"))
         add_to_totals(totals, tables.totals, ["order_day"], year_month(F.col("order_day")), batch_id, ["lines", "amount"])
         changed = current(spark, tables.totals).where((F.col(BATCH) == batch_id) & F.col(f"{BEFORE}.lines").isNotNull())
         corrections = changed.select(
@@ -267,7 +273,7 @@ def restate_daily_sales_stream(
         )
         log_batch(corrections, tables.corrections, batch_id)
 
-    return _for_each_batch(lines, restate, checkpoint, available_now)
+    return _for_each_batch(dated, restate, checkpoint, available_now)
 
 
 def restated_daily_sales(spark: SparkSession, tables: RestatedTables) -> DataFrame:

@@ -13,6 +13,8 @@ from retail_insights.sources.batch_tables import add_to_totals, logged
 from retail_insights.sources.catalog import ensure_database, save_table
 from retail_insights.streaming import sales_stream as ss
 
+from .conftest import sales_frame
+
 HEADER = "order_id,customer_id,product_id,quantity,price,order_date"
 
 
@@ -76,6 +78,23 @@ def test_dedup_keeps_the_earliest_copy_within_and_across_batches(spark, db, fold
     assert got == [("7", "incoming/sales_first.csv", D1), ("8", "incoming/sales_first.csv", D1)]
 
 
+def test_delivered_lines_are_remembered_in_tables_not_in_streaming_state(spark, db, folders):
+    landing, ckpt = folders
+    deliver(landing, "s1.csv", ["1,1,1,1,1.00,2024-01-01", "2,1,1,1,1.00,2024-02-01"], D1)
+    dedup = ss.dedup_sales_files(spark, landing, f"{db}.salesmaster", f"{ckpt}/dedup")
+    restate = ss.restate_daily_sales_stream(spark, landing, ss.RestatedTables(db), f"{ckpt}/restate")
+    assert [q.lastProgress["stateOperators"] for q in (dedup, restate)] == [[], []]
+
+
+def test_new_lines_of_a_batch_that_runs_again(spark, db):
+    table = f"{db}.lines"
+    line = lambda number, day: (number, None, "1", "", "1", day, "incoming/a.csv", D1)
+    ss.log_new_lines(sales_frame(spark, [line("1", "2024-01-01"), line("2", None)]), table, 0)
+    for _ in range(2):
+        ss.log_new_lines(sales_frame(spark, [line("1", "2024-01-01"), line("2", None), line("3", "x"), line("3", "x")]), table, 1)
+    assert sorted(r["order_id"] for r in ss.new_lines(spark, table).collect()) == ["1", "2", "3"]
+
+
 def test_customer_totals_do_not_double_count_after_restart(spark, db, folders):
     landing, ckpt = folders
     table = f"{db}.totals"
