@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from retail_insights.plans import customer_reports, quality, sales_reports, weather_reports
+from retail_insights.plans import analytics, customer_reports, quality, sales_reports, weather_reports
 
 
 def plan_text(df) -> str:
@@ -113,3 +113,8 @@ def test_hot_customer_is_split_across_tasks(spark, tmp_path):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_customer_segments_measure_the_sales_once(spark, folder):
+    """Neither the model nor its result goes back to the sales lines."""
+    assert read_schemas(plan_text(analytics.run_customer_segments(spark, folder))) == []
