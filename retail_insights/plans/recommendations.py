@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.parsing import key_int
 from ..sources import tables
+from ..sources.catalog import detached
 
 
 def purchases(sales: DataFrame) -> DataFrame:
@@ -27,9 +28,10 @@ def recommend_products(sales: DataFrame, most: int = 10, factors: int = 16, regu
 
     Customers with more purchases are asked for longer lists, since what they have bought is taken out. They
     are handled in classes, each with up to four times the purchases of the one before, so lists stay in
-    proportion to purchases. Repeated lines raise the weight of a product.
+    proportion to purchases. Repeated lines raise the weight of a product. Purchases are counted once and
+    kept in the session's checkpoint folder, since the model and every class of customers read them.
     """
-    bought = purchases(sales)
+    bought = detached(purchases(sales))
     if bought.isEmpty():
         return bought.sparkSession.createDataFrame([], "customer_id int, rank int, product_id int, score float")
     als = ALS(

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from retail_insights.plans import analytics, customer_reports, quality, sales_reports, weather_reports
+from retail_insights.plans import analytics, customer_reports, quality, recommendations, sales_reports, weather_reports
 
 
 def plan_text(df) -> str:
@@ -118,3 +118,7 @@ def test_hot_customer_is_split_across_tasks(spark, tmp_path):
 def test_customer_segments_measure_the_sales_once(spark, folder):
     """Neither the model nor its result goes back to the sales lines."""
     assert read_schemas(plan_text(analytics.run_customer_segments(spark, folder))) == []
+
+
+def test_recommendations_count_the_purchases_once(spark, folder):
+    assert read_schemas(plan_text(recommendations.run_recommend_products(spark, folder))) == []
