@@ -27,6 +27,7 @@ from ..functions.parsing import (
 from ..functions.text import fill_blanks as fill_blank_columns
 from ..functions.text import normalize_timestamp
 from ..functions.text import replace_commas as replace_comma_columns
+from ..operators.parts import in_parts
 from ..sources import tables
 from ..sources.schemas import SALES_COLUMNS
 from .sql_parts import date_sql, int_sql, key_sql, whole_sql
@@ -240,7 +241,7 @@ def duplicate_sale_rows(sales: DataFrame) -> DataFrame:
 
     Grouping treats NULL as equal to NULL, as copies require.
     """
-    per_value = sales.groupBy(*SALES_COLUMNS).agg(
+    per_value = in_parts(sales, SALES_COLUMNS).groupBy(*SALES_COLUMNS).agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("file_name").alias("files"),
         F.min("loaded_at").alias("first_loaded_at"),
@@ -259,7 +260,7 @@ FROM order_rows GROUP BY ALL HAVING count(*) > 1
 def first_deliveries(sales: DataFrame) -> DataFrame:
     """One row per distinct six-column value: its earliest-loaded copy (smallest file name on ties)."""
     first = F.min(F.struct("loaded_at", "file_name")).alias("first")
-    return sales.groupBy(*SALES_COLUMNS).agg(first).select(
+    return in_parts(sales, SALES_COLUMNS).groupBy(*SALES_COLUMNS).agg(first).select(
         *SALES_COLUMNS, F.col("first.file_name").alias("file_name"), F.col("first.loaded_at").alias("loaded_at")
     )
 

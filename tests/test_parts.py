@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retail_insights.operators.parts import in_parts
-from retail_insights.plans import sales_reports
+from retail_insights.plans import quality, sales_reports
 from retail_insights.sources import tables
 
 from .test_plans import plan_text
@@ -26,6 +26,8 @@ def test_parts_grow_with_the_rows_and_keep_equal_keys_together(spark):
     "module, report",
     [
         (sales_reports, sales_reports.product_sales_summary),
+        (quality, quality.dedup_sales_rows),
+        (quality, quality.duplicate_sale_rows),
     ],
 )
 def test_reports_in_parts_give_the_same_rows(spark, monkeypatch, module, report):
