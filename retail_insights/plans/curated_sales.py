@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.parsing import trimmed
+from ..operators.parts import in_parts
 from ..sources import tables
 from ..sources.catalog import ensure_database, publish_release
 from ..sources.schemas import SALES_COLUMNS, SALES_EXT_COLUMNS
@@ -38,7 +39,8 @@ def checked_sales(sales: DataFrame, sales_ext: DataFrame) -> DataFrame:
     """
     lines = union_by_name(sales, sales_ext)
     first = F.min(F.struct("loaded_at", "file_name")).alias("first")
-    firsts = lines.groupBy(*SALES_COLUMNS, *SALES_EXT_COLUMNS).agg(first, F.count(F.lit(1)).alias("copies"))
+    values = [*SALES_COLUMNS, *SALES_EXT_COLUMNS]
+    firsts = in_parts(lines, values).groupBy(*values).agg(first, F.count(F.lit(1)).alias("copies"))
     rows = firsts.select(*SALES_COLUMNS, *SALES_EXT_COLUMNS, "first.file_name", "first.loaded_at", "copies")
     checked = with_reject_reason(rows)
     too_long = ~trimmed("price").rlike(PRICE_FITS) & F.coalesce(F.col("reason") == "order_date", F.lit(True))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retail_insights.operators.parts import in_parts
-from retail_insights.plans import quality, sales_reports
+from retail_insights.plans import curated_sales, quality, sales_reports
 from retail_insights.sources import tables
 
 from .test_plans import plan_text
@@ -28,6 +28,7 @@ def test_parts_grow_with_the_rows_and_keep_equal_keys_together(spark):
         (sales_reports, sales_reports.product_sales_summary),
         (quality, quality.dedup_sales_rows),
         (quality, quality.duplicate_sale_rows),
+        (curated_sales, lambda sales: curated_sales.checked_sales(sales, tables.order_rows_ext(sales.sparkSession, FOLDER))),
     ],
 )
 def test_reports_in_parts_give_the_same_rows(spark, monkeypatch, module, report):
