@@ -6,6 +6,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from retail_insights.plans import analytics, customer_reports, quality, recommendations, sales_reports, weather_reports
 
@@ -78,8 +79,6 @@ def test_no_join_is_forced_to_broadcast(spark, folder):
 
 def test_hot_customer_is_split_across_tasks(spark, tmp_path):
     """A customer with 30% of the lines is spread over tasks, with stored users fetched several times."""
-    from pyspark.sql import functions as F
-
     from retail_insights.operators.joins import users_left_join_sales
     from retail_insights.operators.users import current_users
 
@@ -115,10 +114,13 @@ def test_hot_customer_is_split_across_tasks(spark, tmp_path):
                 spark.conf.set(k, v)
 
 
-def test_customer_segments_measure_the_sales_once(spark, folder):
+@pytest.mark.parametrize("build", [analytics.customer_segments, recommendations.recommend_products])
+def test_models_read_the_sales_once(spark, tmp_path, build):
     """Neither the model nor its result goes back to the sales lines."""
-    assert read_schemas(plan_text(analytics.run_customer_segments(spark, folder))) == []
-
-
-def test_recommendations_count_the_purchases_once(spark, folder):
-    assert read_schemas(plan_text(recommendations.run_recommend_products(spark, folder))) == []
+    text = lambda e: F.expr(e).cast("string")
+    spark.range(2000).select(
+        text("id").alias("order_id"), text("id * id % 101").alias("customer_id"), text("id % 37").alias("product_id"),
+        text("id % 50").alias("price"), text("date_add(date'2024-01-01', cast(id % 90 as int))").alias("order_date"),
+    ).write.parquet(f"{tmp_path}/sales")
+    sales = spark.read.parquet(f"{tmp_path}/sales")
+    assert read_schemas(plan_text(sales)) and read_schemas(plan_text(build(sales))) == []
