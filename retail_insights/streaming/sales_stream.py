@@ -34,12 +34,15 @@ from ..sources.catalog import table_name, table_path
 from ..sources.files import CSV_OPTIONS
 from ..sources.schemas import SALES_COLUMNS, SALES_TEXT_SCHEMA
 
+BATCH_BYTES = 1 << 30
+
 
 def file_name_below(path: Column, levels: int = 2) -> Column:
     """The last ``levels`` parts of a file's URL as plain text, e.g. 'incoming/sales_20240101_a_00.csv'."""
-    encoded = F.concat_ws("/", F.slice(F.split(path, "/"), -levels, levels))
+    encoded = F.substring_index(path, "/", -levels)
     # In the path of a URL, unlike in its query, '+' stands for itself
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.when(encoded.contains("%"), decoded).otherwise(encoded)
 
 
 def utc_wall_clock(instant: Column) -> Column:
@@ -52,20 +55,28 @@ def read_sales_stream(
     spark: SparkSession,
     landing_dir: str,
     pattern: str = "incoming/*.csv",
-    max_files_per_trigger: int = 1000,
+    max_files_per_trigger: int | None = None,
     schema: T.StructType = SALES_TEXT_SCHEMA,
 ) -> DataFrame:
     """Stream of sales lines from CSV files arriving in ``landing_dir``.
 
     Files are taken oldest first by modification time. Columns: the six text
     columns, then ``file_name`` and ``loaded_at``.
+
+    A batch takes ``BATCH_BYTES`` of files, or ``max_files_per_trigger`` files if given. Every batch has a fixed
+    cost and may read whole stored tables, so their number follows the amount of data, not the number of files.
     """
     folder, _, files = pattern.rpartition("/")
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if max_files_per_trigger is None else ("maxFilesPerTrigger", max_files_per_trigger)
+    # The files of a batch are looked up one by one, by default in a task for each of them
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", 2 * spark.sparkContext.defaultParallelism)
     stream = (
         spark.readStream.schema(schema)
         .options(**CSV_OPTIONS)
         .option("enforceSchema", "false")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option(*limit)
+        # Files listed for later batches, enough to fill the next one
+        .option("maxCachedFiles", 100_000)
         .option("latestFirst", "false")
         # File times are delivery times; a backfill may deliver old files, so none is too old.
         .option("maxFileAge", "36500d")
@@ -116,7 +127,7 @@ def ingest_sales_files(
     table: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int = 1000,
+    max_files_per_trigger: int | None = None,
 ):
     """Append every line of newly arrived files to ``table``, exactly once.
 
@@ -167,7 +178,7 @@ def dedup_sales_files(
     table: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int = 1000,
+    max_files_per_trigger: int | None = None,
 ):
     """Append only the first delivery of each six-column line value, however late a copy comes.
 
@@ -189,7 +200,7 @@ def customer_totals_stream(
     table: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int = 1000,
+    max_files_per_trigger: int | None = None,
     parts: int = CUSTOMER_PARTS,
 ):
     """Keep per-customer line counts and amounts in ``table`` up to date as files arrive.
@@ -246,7 +257,7 @@ def restate_daily_sales_stream(
     tables: RestatedTables,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int = 1000,
+    max_files_per_trigger: int | None = None,
 ):
     """Keep lines and amount per order day right, however old the lines of a file are.
 
@@ -338,7 +349,7 @@ def daily_sales_stream(
     checkpoint: str,
     max_delay_days: int = 7,
     available_now: bool = True,
-    max_files_per_trigger: int = 1000,
+    max_files_per_trigger: int | None = None,
 ):
     """Daily lines and amount, each day emitted once after its lateness limit.
 
@@ -356,22 +367,31 @@ def daily_sales_stream(
         dated = batch.withColumn("order_day", strict_date("order_date"))
         # A day already written stays as it is: lines of a file that comes out of load order are late too
         written = current(spark, tables.daily).where(F.col(BATCH) != batch_id).select("order_day", F.lit(True).alias("_written"))
-        dated = dated.where(F.col("order_day").isNotNull()).join(written, "order_day", "left")
         on_time = (F.col("loaded_at") < _close_at(F.col("order_day"), max_delay_days)) & F.col("_written").isNull()
-        late = dated.where(~on_time).select(
-            *SALES_COLUMNS, "file_name", "loaded_at",
-            F.datediff(F.to_date("loaded_at"), F.col("order_day")).alias("delay_days"),
-        )
-        log_batch(late, tables.late, batch_id)
-        counted = dated.where(on_time).groupBy("order_day").agg(F.count(F.lit(1)).alias("lines"), F.sum(money("price")).alias("amount"))
-        # The latest load time of all lines is kept with a day that no line has
-        clock = batch.agg(F.max("loaded_at").alias("seen")).where(F.col("seen").isNotNull())
-        clock = clock.withColumn("order_day", F.lit("0001-01-01").cast("date"))
-        totals = counted.unionByName(clock, allowMissingColumns=True)
-        add_to_totals(totals, tables.open_days, ["order_day"], year_month(F.col("order_day")), batch_id, ["lines", "amount"], ["seen"])
+        delay = F.datediff(F.to_date("loaded_at"), F.col("order_day")).alias("delay_days")
+        late = F.struct(*SALES_COLUMNS, "file_name", "loaded_at", delay)
+        # The lines are read once. Of those that count only the day and the amount are kept, of late ones everything
+        lines = dated.join(F.broadcast(written), "order_day", "left").select(
+            "loaded_at",
+            F.when(on_time, F.col("order_day")).alias("order_day"),
+            F.when(on_time, money("price")).alias("amount"),
+            F.when(F.col("order_day").isNotNull() & ~on_time, late).alias("late"),
+        ).persist()
+        try:
+            log_batch(lines.where(F.col("late").isNotNull()).select("late.*"), tables.late, batch_id)
+            counted = lines.where(F.col("order_day").isNotNull()).groupBy("order_day").agg(
+                F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("amount")
+            )
+            # The latest load time of all lines is kept with a day that no line has
+            clock = lines.agg(F.max("loaded_at").alias("seen")).where(F.col("seen").isNotNull())
+            clock = clock.withColumn("order_day", F.lit("0001-01-01").cast("date"))
+            totals = counted.unionByName(clock, allowMissingColumns=True)
+            add_to_totals(totals, tables.open_days, ["order_day"], year_month(F.col("order_day")), batch_id, ["lines", "amount"], ["seen"])
+        finally:
+            lines.unpersist()
         _close_days(spark, tables, batch_id, max_delay_days)
 
-    return _for_each_batch(stream, _kept(store), checkpoint, available_now)
+    return _for_each_batch(stream, store, checkpoint, available_now)
 
 
 def finish_daily_sales(spark: SparkSession, tables: DailyTables) -> None:
@@ -398,7 +418,7 @@ def enrich_sales_stream(
     table: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int = 1000,
+    max_files_per_trigger: int | None = None,
 ):
     """Append arriving lines of known customers, enriched with profile and weather, to ``table``.
 

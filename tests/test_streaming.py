@@ -64,6 +64,21 @@ def test_ingest_reads_each_file_once_across_restarts(spark, db, folders):
     ]
 
 
+def test_batches_follow_the_amount_of_data_not_the_number_of_files(spark, db, folders, monkeypatch):
+    landing, ckpt = folders
+    for i in range(1001):
+        deliver(landing, f"sales_{i}.csv", [f"{i},1,1,1,1.00,2024-01-01"], D1)
+    query = ss.ingest_sales_files(spark, landing, f"{db}.small_files", f"{ckpt}/small")
+    assert query.lastProgress["batchId"] == 0
+    assert spark.table(f"{db}.small_files").select("order_id").distinct().count() == 1001
+    for i in range(3):
+        deliver(f"{landing}/large", f"sales_{i}.csv", [f"{i},1,1,1,1.00,2024-01-01"] * 100, D1)
+    monkeypatch.setattr(ss, "BATCH_BYTES", 3000)
+    query = ss.ingest_sales_files(spark, f"{landing}/large", f"{db}.large_files", f"{ckpt}/large")
+    assert query.lastProgress["batchId"] == 2
+    assert spark.table(f"{db}.large_files").count() == 300
+
+
 def test_dedup_keeps_the_earliest_copy_within_and_across_batches(spark, db, folders):
     landing, ckpt = folders
     table = f"{db}.salesmaster"
