@@ -428,10 +428,10 @@ def enrich_sales_stream(
     several tasks. Read the result with ``logged``.
     """
     stream = read_sales_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger)
+    keyed_stream = stream.select(customer_key("customer_id").alias("id"), *SALES_COLUMNS).where(F.col("id").isNotNull())
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.withColumn("id", customer_key("customer_id"))
-        buyers = keyed.where(F.col("id").isNotNull()).select("id").distinct()
+    def store(keyed: DataFrame, batch_id: int) -> None:
+        buyers = keyed.select("id").distinct()
         records = current(spark, user_table).join(buyers, "id", "left_semi")
         users = current_users(
             records, "name", city=F.col("address.city"), lat=F.col("address.geo.lat"), lng=F.col("address.geo.lng")
@@ -444,4 +444,4 @@ def enrich_sales_stream(
         )
         log_batch(out, table, batch_id)
 
-    return _for_each_batch(stream, _kept(store), checkpoint, available_now)
+    return _for_each_batch(keyed_stream, _kept(store), checkpoint, available_now)
