@@ -78,32 +78,36 @@ def add_to_totals(
     """
     spark = changes.sparkSession
     measures = [*sums, *latest]
-    changes = changes.select(*keys, *measures).withColumn(PART, part).persist()
+    # Totals are few next to the rows they sum up; many tiny tasks would cost more than the work itself
+    changes = changes.select(*keys, *measures).withColumn(PART, part).coalesce(2 * spark.sparkContext.defaultParallelism).persist()
     try:
-        empty = F.struct(*[F.lit(None).cast(changes.schema[m].dataType).alias(m) for m in measures])
+        kinds = {m: changes.schema[m].dataType for m in measures}
+        empty = F.struct(*[F.lit(None).cast(kinds[m]).alias(m) for m in measures])
         ensure_partitioned(spark, name, changes.withColumns({BATCH: F.lit(0).cast("long"), BEFORE: empty}).schema, PART)
         touched = [row[0] for row in changes.select(PART).distinct().collect()]  # at most one value per partition
         if not touched:
             return
-        repeated = F.col(BATCH) == batch_id
         stored = current(spark, name).where(F.col(PART).isin(touched))
-        base = F.when(repeated, F.col(BEFORE)).otherwise(F.struct(*measures))
+        old = stored.select(*keys, PART, F.struct(*measures, BATCH, BEFORE).alias("_old"))
         new = changes.select(*keys, PART, F.struct(*measures).alias("_new"))
-        joined = stored.withColumn("_base", base).join(new, [*keys, PART], "full_outer")
-
-        def merged(measure: str) -> Column:
-            old, added = F.col(f"_base.{measure}"), F.col(f"_new.{measure}")
+        # Each partition is merged and written by one task, so it stays one file
+        both = old.unionByName(new, allowMissingColumns=True).repartition(PART)
+        merged = both.groupBy(PART, *keys).agg(*[F.first(side, ignorenulls=True).alias(side) for side in ("_old", "_new")])
+        repeated = F.col(f"_old.{BATCH}") == batch_id
+        base = F.when(repeated, F.col(f"_old.{BEFORE}")).when(F.col("_old").isNotNull(), F.struct(*[F.col(f"_old.{m}") for m in measures]))
+
+        def total(measure: str) -> Column:
+            before, added = F.col(f"_base.{measure}"), F.col(f"_new.{measure}")
             if measure in latest:
-                return F.greatest(old, added)
-            kind = changes.schema[measure].dataType
-            return F.coalesce((old + added).cast(kind), old, added)
+                return F.greatest(before, added)
+            return F.coalesce((before + added).cast(kinds[measure]), before, added)
 
         is_new = F.col("_new").isNotNull()
-        rows = joined.select(
+        rows = merged.withColumn("_base", base).select(
             *keys,
-            *[F.when(is_new, merged(m)).otherwise(F.col(m)).alias(m) for m in measures],
-            F.when(is_new, F.lit(batch_id).cast("long")).otherwise(F.col(BATCH)).alias(BATCH),
-            F.when(is_new, F.coalesce("_base", empty)).otherwise(F.col(BEFORE)).alias(BEFORE),
+            *[F.when(is_new, total(m)).otherwise(F.col(f"_old.{m}")).alias(m) for m in measures],
+            F.when(is_new, F.lit(batch_id).cast("long")).otherwise(F.col(f"_old.{BATCH}")).alias(BATCH),
+            F.when(is_new, F.coalesce("_base", empty)).otherwise(F.col(f"_old.{BEFORE}")).alias(BEFORE),
             PART,
         )
         replace_partitions(rows, name, PART)

@@ -136,6 +136,21 @@ def test_a_batch_that_runs_again_counts_once(spark, db):
     assert spark.table(table).where("part = 0").inputFiles() == untouched
 
 
+def test_a_partition_of_totals_stays_one_file(spark, db):
+    table = f"{db}.totals"
+    ones = spark.range(200, numPartitions=8).select("id", F.lit(1).cast("long").alias("n"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    # Adaptive execution would join such small tasks
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for number in range(2):
+            add_to_totals(ones, table, ["id"], F.pmod("id", F.lit(2)), number, ["n"])
+            assert len(spark.table(table).inputFiles()) == 2
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert spark.table(table).where("n = 2").count() == 200
+
+
 def restate(spark, scratch, files, waves):
     """Daily sales and corrections after delivering the files in the given groups, one batch per file."""
     name = f"restate_{uuid.uuid4().hex[:8]}"
