@@ -84,11 +84,13 @@ def read_sales_stream(
         .option("pathGlobFilter", files)
         .csv(f"{landing_dir.rstrip('/')}/{folder}")
     )
-    return stream.select(
+    lines = stream.select(
         *schema.fieldNames(),
         file_name_below(F.col("_metadata.file_path"), pattern.count("/") + 1).alias("file_name"),
         utc_wall_clock(F.col("_metadata.file_modification_time")).alias("loaded_at"),
     )
+    # By default some thirty small files make a task, and each task writes a piece for every task of the next step
+    return lines.coalesce(2 * spark.sparkContext.defaultParallelism)
 
 
 def _writer(df: DataFrame, checkpoint: str, available_now: bool):

@@ -79,6 +79,23 @@ def test_batches_follow_the_amount_of_data_not_the_number_of_files(spark, db, fo
     assert spark.table(f"{db}.large_files").count() == 300
 
 
+def test_tasks_of_a_batch_do_not_grow_with_its_files(spark, db, folders):
+    landing, ckpt = folders
+    most = 2 * spark.sparkContext.defaultParallelism
+    for i in range(most + 5):
+        deliver(landing, f"s{i}.csv", [f"{i},1,1,1,1,2024-01-01"], D1)
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    # As costly to open as a whole task, so that every file would be a task of its own
+    spark.conf.set("spark.sql.files.openCostInBytes", 1 << 30)
+    try:
+        ss.ingest_sales_files(spark, landing, f"{db}.sales", ckpt)
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", before)
+    stored = spark.table(f"{db}.sales")
+    assert stored.select("order_id").distinct().count() == stored.count() == most + 5
+    assert len(stored.inputFiles()) <= most
+
+
 def test_dedup_keeps_the_earliest_copy_within_and_across_batches(spark, db, folders):
     landing, ckpt = folders
     table = f"{db}.salesmaster"
